@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from flowsift.functions.payload import decrypt_payload, encrypt_payload
 from flowsift.functions.times import parse_start_second
 from flowsift.operators import archive_audit, reports
+from flowsift.plans.reference_sql import ARCHIVE_COLS, failed as _failed
+from flowsift.plans.reference_sql import start_time as _st
 from flowsift.schema import ARCHIVE_COLUMNS, FLOW_FIELDS, PAYLOAD_FIELDS
 from flowsift.session import payload_key, run_folder
 from flowsift.sinks import writers
@@ -139,3 +141,89 @@ def payload_encryption_roundtrip(
     out = out_dir or run_folder(spark, "encrypted-copy")
     writers.write_table(encrypt_payloads(flow_archive(spark, tables_dir).select(*ARCHIVE_COLUMNS), key), out)
     return decrypt_payloads(spark.read.parquet(out), key)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+# ---------------------------------------------------------------------------
+_TS = _st("StartTime")
+
+CALENDAR_HISTOGRAM_SQL = f"""
+WITH t AS (SELECT {_TS} AS ts FROM flow_archive)
+SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day,
+       CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_flows
+FROM t WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+CALENDAR_HISTOGRAM_MERGED_YEARS_SQL = f"""
+WITH t AS (SELECT {_TS} AS ts FROM flow_archive)
+SELECT CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day, CAST(hour(ts) AS INTEGER) AS hour,
+       count(*) AS n_flows
+FROM t WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+HISTOGRAM_TIME_SERIES_SQL = f"""
+WITH t AS (SELECT {_TS} AS ts FROM flow_archive)
+SELECT date_trunc('hour', ts) AS hour, count(*) AS n_flows FROM t WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+OUTCOME_COUNTS_SQL = f"""
+SELECT State AS state,
+       CASE WHEN State IS NULL OR State = '' THEN 'none' WHEN {_failed()} THEN 'failed' ELSE 'established' END AS outcome,
+       coalesce(State IN ('S_', 'S_R'), false) AS literal_failed,
+       count(*) AS n_flows
+FROM flow_archive GROUP BY State
+"""
+
+DAILY_COUNTS_SQL = f"""
+WITH r AS (SELECT {ARCHIVE_COLS}, count(*) AS n FROM flow_archive GROUP BY ALL)
+SELECT flow_date, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct FROM r GROUP BY flow_date
+"""
+
+DUPLICATE_ROWS_SQL = f"""
+SELECT {ARCHIVE_COLS}, count(*) AS n_copies FROM flow_archive GROUP BY ALL HAVING count(*) >= 2
+"""
+
+TIME_KEYS_SQL = f"""
+WITH t AS (SELECT StartTime, flow_date, {_TS} AS ts FROM flow_archive)
+SELECT StartTime, flow_date, ts AS start_time, date_trunc('second', ts) AS start_second,
+       strftime(ts, '%Y-%-m-%-d') AS day_key, strftime(ts, '%Y-%m-%d %-H') AS hour_label
+FROM t
+"""
+
+PORT_SCAN_SUSPECTS_SQL = f"""
+SELECT SrcAddr AS src_addr, DstAddr AS dst_addr, count(DISTINCT coalesce(Dport, '')) AS n_ports,
+       count(*) AS n_flows, count(*) FILTER (WHERE {_failed()}) AS n_failed
+FROM flow_archive WHERE starts_with(DstAddr, '10.32.')
+GROUP BY ALL HAVING count(DISTINCT coalesce(Dport, '')) >= 10
+"""
+
+SMB_SWEEP_FANOUT_SQL = f"""
+WITH t AS (SELECT SrcAddr, DstAddr, date_trunc('hour', {_TS}) AS hour FROM flow_archive
+           WHERE starts_with(SrcAddr, '10.') AND Dport = '445' AND {_failed()})
+SELECT SrcAddr AS src_addr, hour, count(DISTINCT DstAddr) AS n_targets, count(*) AS n_flows
+FROM t WHERE hour IS NOT NULL GROUP BY ALL
+"""
+
+ADDRESS_HOURLY_ACTIVITY_SQL = f"""
+WITH a AS (SELECT unnest(['10.32.7.13', '10.32.0.2', '203.0.113.77']) AS ip),
+r AS (SELECT a.ip, 'src' AS role, date_trunc('hour', {_TS}) AS hour FROM flow_archive f JOIN a ON f.SrcAddr = a.ip
+      UNION ALL
+      SELECT a.ip, 'dst', date_trunc('hour', {_TS}) FROM flow_archive f JOIN a ON f.DstAddr = a.ip)
+SELECT ip, role, hour, count(*) AS n_flows FROM r WHERE hour IS NOT NULL GROUP BY ALL
+"""
+
+FLOWS_BY_DST_PORTS_SQL = f"""
+SELECT {ARCHIVE_COLS} FROM flow_archive WHERE Dport IN ('445', '3389')
+"""
+
+CALENDAR_LAYOUT_SQL = f"""
+WITH t AS (SELECT *, date_trunc('second', {_TS}) AS start_time FROM flow_archive)
+SELECT {", ".join(FLOW_FIELDS)}, start_time, CAST(year(start_time) AS INTEGER) AS year,
+       CAST(month(start_time) AS INTEGER) AS month, CAST(day(start_time) AS INTEGER) AS day
+FROM t
+"""
+
+ENCRYPTION_ROUNDTRIP_SQL = f"""
+SELECT {ARCHIVE_COLS} FROM flow_archive
+"""

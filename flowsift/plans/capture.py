@@ -20,6 +20,9 @@ from flowsift.functions.times import file_day, file_hour, sensor_of
 from flowsift.operators import line_metrics, records
 from flowsift.operators.matching import address_roles
 from flowsift.operators.watchlist import parse_watchlist
+from flowsift.plans.reference_sql import HEADER, LINES_CTE, WATCH_CTE
+from flowsift.plans.reference_sql import file_hour as _fh
+from flowsift.plans.reference_sql import start_time as _st
 from flowsift.session import run_folder
 from flowsift.sinks import writers
 from flowsift.sources import tables
@@ -215,3 +218,120 @@ def file_arrival_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def address_roles_of_lines(lines: DataFrame, addresses: DataFrame) -> DataFrame:
     return address_roles(lines, addresses)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names): what
+# each job above returns, stated independently of the Spark plan.
+# ---------------------------------------------------------------------------
+
+_FIELDS_SQL = ", ".join(f"parts[{i + 1}] AS {n}" for i, n in enumerate(HEADER.split(",")))
+
+PARSED_FLOW_LINES_SQL = f"""
+WITH {LINES_CTE}
+SELECT {_FIELDS_SQL}, source_file, line_no FROM lp WHERE n_fields = 18 AND clean <> '{HEADER}'
+"""
+
+QUARANTINED_LINES_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, line_no, CAST(n_fields AS INTEGER) AS n_fields,
+       CASE WHEN clean = '' THEN 'blank' WHEN n_fields < 18 THEN 'short' WHEN n_fields > 18 THEN 'long'
+            ELSE 'bad_time' END AS reason
+FROM lp
+WHERE clean <> '{HEADER}' AND (n_fields <> 18 OR {_st('parts[1]')} IS NULL)
+"""
+
+BROKEN_LINES_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, line_no, parts[1] AS first_field, CAST(n_fields AS INTEGER) AS n_fields
+FROM lp WHERE n_fields < 7 AND clean <> '{HEADER}'
+"""
+
+LATE_LINES_SQL = f"""
+WITH {LINES_CTE},
+t AS (SELECT source_file, line_no, {_st('parts[1]')} AS start_time, {_fh()} AS file_hour
+      FROM lp WHERE n_fields = 18 AND clean <> '{HEADER}')
+SELECT source_file, line_no, start_time, file_hour, CAST(start_time AS DATE) AS flow_date
+FROM t WHERE start_time < file_hour
+"""
+
+FILE_SUMMARY_SQL = f"""
+WITH {LINES_CTE},
+k AS (SELECT source_file,
+             CASE WHEN clean = '{HEADER}' THEN 'header' WHEN n_fields = 18 THEN 'usable' ELSE 'rejected' END AS kind,
+             {_st('parts[1]')} AS ts, {_fh()} AS fh
+      FROM lp)
+SELECT source_file, any_value(fh) AS file_hour, count(*) AS n_lines,
+       count(*) FILTER (WHERE kind = 'header') AS n_headers,
+       count(*) FILTER (WHERE kind = 'usable') AS n_usable,
+       count(*) FILTER (WHERE kind = 'rejected') AS n_rejected,
+       count(*) FILTER (WHERE kind = 'usable' AND ts IS NULL) AS n_bad_time,
+       count(*) FILTER (WHERE kind = 'usable' AND ts < fh) AS n_late
+FROM k GROUP BY source_file
+"""
+
+HOURLY_FLOW_COUNTS_SQL = f"""
+WITH {LINES_CTE},
+h AS (SELECT date_trunc('hour', {_st('parts[1]')}) AS hour FROM lp WHERE n_fields = 18 AND clean <> '{HEADER}')
+SELECT hour, count(*) AS n_flows FROM h WHERE hour IS NOT NULL GROUP BY hour
+"""
+
+SMB_RDP_HOURLY_SERIES_SQL = f"""
+WITH {LINES_CTE},
+k AS (SELECT parts[8] AS port, parts[4] AS src, parts[7] AS dst, date_trunc('hour', {_st('parts[1]')}) AS hour
+      FROM lp WHERE n_fields >= 8 AND parts[8] IN ('445', '3389')),
+d AS (SELECT port, 'from' AS direction, hour FROM k WHERE starts_with(src, '10.')
+      UNION ALL SELECT port, 'to', hour FROM k WHERE starts_with(dst, '10.')
+      UNION ALL SELECT port, 'both', hour FROM k WHERE starts_with(src, '10.') AND starts_with(dst, '10.'))
+SELECT port, direction, hour, count(*) AS n_flows FROM d WHERE hour IS NOT NULL GROUP BY ALL
+"""
+
+_MONITORED_SQL = f"""
+WITH {LINES_CTE},
+m AS (SELECT parts[4] AS src_addr, parts[7] AS dst_addr, parts[8] AS dst_port
+      FROM lp WHERE n_fields > 7 AND starts_with(parts[7], '10.32.'))
+"""
+
+PORT_SPREAD_SQL = _MONITORED_SQL + """
+SELECT src_addr, dst_addr, count(DISTINCT dst_port) AS n_ports FROM m GROUP BY ALL
+"""
+
+DISTINCT_CONTACTS_SQL = _MONITORED_SQL + """
+SELECT DISTINCT src_addr, dst_addr, dst_port FROM m
+"""
+
+CONTACT_COUNTS_SQL = _MONITORED_SQL + """
+, c AS (SELECT src_addr, count(*) AS n FROM m GROUP BY src_addr, dst_addr, dst_port)
+SELECT src_addr, list_sort(list(n)) AS contact_counts FROM c GROUP BY src_addr
+"""
+
+PORT_LINES_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, line_no, clean AS line FROM lp WHERE n_fields >= 8 AND parts[8] IN ('445', '3389')
+"""
+
+WATCHLISTED_RAW_LINES_SQL = f"""
+WITH {LINES_CTE}, {WATCH_CTE}
+SELECT source_file, line_no, clean AS line FROM lp
+WHERE n_fields >= 7 AND (parts[4] IN (SELECT ip FROM watch) OR parts[7] IN (SELECT ip FROM watch))
+"""
+
+MISSING_HOURS_SQL = f"""
+WITH f AS (SELECT DISTINCT split_part(source_file, '/', 1) AS sensor, {_fh()} AS hour FROM flow_lines),
+s AS (SELECT sensor, min(hour) AS lo, max(hour) AS hi FROM f WHERE hour IS NOT NULL GROUP BY sensor),
+e AS (SELECT sensor, unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM s)
+SELECT sensor, hour FROM e WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.sensor = e.sensor AND f.hour = e.hour)
+"""
+
+ARRIVAL_DELAYS_SQL = f"""
+WITH p AS (SELECT source_file, any_value(sensor) AS sensor, min(arrived_at) AS first_arrival,
+                  count(*) AS n_deliveries, {_fh()} AS file_hour
+           FROM file_arrivals GROUP BY source_file)
+SELECT a.source_file, a.file_hour, a.first_arrival,
+       CAST(floor(date_diff('microsecond', a.file_hour + INTERVAL 1 HOUR, a.first_arrival) / 1000000) AS BIGINT)
+         AS delay_seconds,
+       a.n_deliveries,
+       EXISTS (SELECT 1 FROM p b WHERE b.sensor = a.sensor AND b.file_hour > a.file_hour
+                                   AND b.first_arrival < a.first_arrival) AS out_of_order
+FROM p a
+"""

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.operators import reports
+from flowsift.plans.reference_sql import established as _est
+from flowsift.plans.reference_sql import failed as _failed
+from flowsift.plans.reference_sql import start_time as _st
 from flowsift.session import run_folder
 from flowsift.sinks import writers
 from flowsift.sources.tables import flow_archive
@@ -77,3 +80,33 @@ def report_large_to(spark: SparkSession, tables_dir: str, home: str = "10.") ->
 def report_large_internal(spark: SparkSession, tables_dir: str, home: str = "10.") -> DataFrame:
     """Established SMB/RDP connections between home addresses over 28,000 bytes, per hour."""
     return run_report(spark, tables_dir, "large_internal", home)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): one statement per report, from its written conditions.
+# ---------------------------------------------------------------------------
+def _report_sql(condition: str) -> str:
+    return f"""
+WITH t AS (SELECT {_st("StartTime")} AS ts FROM flow_archive WHERE Dport IN ('445', '3389') AND {condition})
+SELECT CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day,
+       CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n_flows
+FROM t WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+
+_SRC_HOME, _DST_HOME = "starts_with(SrcAddr, '10.')", "starts_with(DstAddr, '10.')"
+_ONE_PKT, _TWO_PKT = "TRY_CAST(SrcPkts AS BIGINT) = 1", "TRY_CAST(SrcPkts AS BIGINT) = 2"
+_LARGE = "TRY_CAST(TotBytes AS BIGINT) > 28000"
+_SMB = "Dport = '445'"
+
+ESTABLISHED_FROM_SQL = _report_sql(f"{_est()} AND {_SRC_HOME}")
+ESTABLISHED_TO_SQL = _report_sql(f"{_est()} AND {_DST_HOME}")
+ESTABLISHED_INTERNAL_SQL = _report_sql(f"{_est()} AND {_SRC_HOME} AND {_DST_HOME}")
+FAILED_TO_SQL = _report_sql(f"{_failed()} AND {_DST_HOME} AND {_SMB} AND {_ONE_PKT}")
+FAILED_FROM_SQL = _report_sql(f"{_failed()} AND {_SRC_HOME} AND {_SMB} AND {_ONE_PKT}")
+FAILED_INTERNAL_SQL = _report_sql(f"{_failed()} AND {_SRC_HOME} AND {_DST_HOME} AND {_SMB} AND {_ONE_PKT}")
+FAILED_TWO_PACKETS_SQL = _report_sql(f"{_failed()} AND {_DST_HOME} AND {_SMB} AND {_TWO_PKT}")
+FAILED_ANY_PACKETS_SQL = _report_sql(f"{_failed()} AND {_DST_HOME} AND {_SMB}")
+LARGE_FROM_SQL = _report_sql(f"{_est()} AND {_SRC_HOME} AND {_LARGE}")
+LARGE_TO_SQL = _report_sql(f"{_est()} AND {_DST_HOME} AND {_LARGE}")
+LARGE_INTERNAL_SQL = _report_sql(f"{_est()} AND {_SRC_HOME} AND {_DST_HOME} AND {_LARGE}")
