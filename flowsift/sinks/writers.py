@@ -1,9 +1,11 @@
 """Writers for the archive, staging, quarantine and exports.
 
-Partitioned writes use a ``rebalance`` hint on the partition column instead of
-``repartition(col)``: AQE then splits a large day over several tasks rather
-than sending a whole day to one writer, and ``maxRecordsPerFile`` bounds file
-size.  Exports keep values verbatim: whitespace is not trimmed, quotes are
+Partitioned writes add no shuffle: each write task sorts its rows by the
+partition column and writes one file per partition value it holds.  Capture
+input arrives by hour, so a task's rows span one or two days and the file
+count stays near the task count; ``maxRecordsPerFile`` bounds file size.  A
+``repartition(day)`` would instead send a whole day to one task and shuffle
+the entire ingest volume.  Exports keep values verbatim: whitespace is not trimmed, quotes are
 escaped by doubling, and empty text stays distinguishable from NULL.
 """
 
@@ -17,7 +19,8 @@ from flowsift.schema import ARCHIVE_COLUMNS
 
 MAX_RECORDS_PER_FILE = 5_000_000
 
-# CSV options that keep every value exactly as stored.
+# CSV options that keep every value exactly as stored: NULL is an empty field,
+# empty text a quoted empty field, and whitespace is never trimmed.
 VERBATIM_CSV = {
     "quote": '"',
     "escape": '"',
@@ -26,16 +29,16 @@ VERBATIM_CSV = {
     "nullValue": "",
     "emptyValue": '""',
 }
-
-
-def _rebalanced(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.hint("rebalance", *cols)
+# The matching read options.  The reader maps a field equal to ``nullValue`` to
+# NULL after substituting it for unquoted empty fields, so a sentinel that never
+# occurs in data keeps quoted empty fields as empty text.
+VERBATIM_CSV_READ = {**VERBATIM_CSV, "emptyValue": "", "nullValue": "\u0001"}
 
 
 def write_archive(flows: DataFrame, root: str, mode: str = "append") -> None:
     """Append flows to the archive partitioned by ``flow_date``."""
     (
-        _rebalanced(flows.select(*ARCHIVE_COLUMNS), ["flow_date"])
+        flows.select(*ARCHIVE_COLUMNS)
         .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("flow_date")
@@ -46,7 +49,7 @@ def write_archive(flows: DataFrame, root: str, mode: str = "append") -> None:
 def replace_archive_days(flows: DataFrame, root: str) -> None:
     """Overwrite only the day partitions present in ``flows`` (dynamic overwrite)."""
     (
-        _rebalanced(flows.select(*ARCHIVE_COLUMNS), ["flow_date"])
+        flows.select(*ARCHIVE_COLUMNS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
@@ -58,7 +61,7 @@ def replace_archive_days(flows: DataFrame, root: str) -> None:
 def write_calendar_archive(flows: DataFrame, root: str, mode: str = "append") -> None:
     """Append to the legacy archive partitioned by year, month and day."""
     (
-        _rebalanced(flows, ["year", "month", "day"])
+        flows
         .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("year", "month", "day")
@@ -68,13 +71,13 @@ def write_calendar_archive(flows: DataFrame, root: str, mode: str = "append") ->
 
 def write_legacy_archive(flows: DataFrame, root: str, mode: str = "append") -> None:
     """Write the 18 fields under the unpadded text day key ``_yyyymd``."""
-    _rebalanced(flows, ["_yyyymd"]).write.mode(mode).partitionBy("_yyyymd").parquet(root)
+    flows.write.mode(mode).partitionBy("_yyyymd").parquet(root)
 
 
 def write_staged(flows: DataFrame, root: str, mode: str = "append") -> None:
     """One staged dataset per capture file: partitioned by ``source_file``."""
     (
-        _rebalanced(flows, ["source_file"])
+        flows
         .write.mode(mode)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("source_file")

@@ -22,7 +22,7 @@ from flowsift.schema import (
     LEGACY_HISTOGRAM_SCHEMA,
     STAGED_SCHEMA,
 )
-from flowsift.sinks.writers import VERBATIM_CSV
+from flowsift.sinks.writers import VERBATIM_CSV_READ
 
 # Name Spark gives the partition of rows whose partition value is NULL.
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -59,7 +59,7 @@ def scan_export(spark: SparkSession, path: str, schema: StructType | None = None
     """A CSV export written by :func:`flowsift.sinks.writers.export_csv`."""
     return (
         spark.read.schema(schema or ARCHIVE_SCHEMA)
-        .options(**VERBATIM_CSV)
+        .options(**VERBATIM_CSV_READ)
         .option("header", str(header).lower())
         .option("mode", "FAILFAST")
         .csv(path)

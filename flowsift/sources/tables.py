@@ -47,3 +47,18 @@ def watchlist_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SEARCH_REQUESTS)
+
+
+def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
+    """Spread rows over every core when a scan yields fewer splits than cores.
+
+    Parquet splits by row group, so a small table written as one row group is
+    read by one task however many cores there are.  For CPU-heavy per-row
+    work (payload decoding, encryption) a round-robin repartition then pays
+    for itself.  A large input already has at least as many splits as cores,
+    so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
