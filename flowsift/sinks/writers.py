@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowsift.schema import ARCHIVE_COLUMNS
 
@@ -46,6 +47,26 @@ def write_archive(flows: DataFrame, root: str, mode: str = "append") -> None:
     )
 
 
+def write_archive_batch(flows: DataFrame, root: str, batch_tag: str) -> None:
+    """Write one ingest batch as ``flow_date=D/ingest_batch=T`` partitions, idempotently.
+
+    Dynamic partition overwrite replaces only the partitions this batch
+    writes, so writing the same batch again (a rerun after a stop) replaces
+    its own rows instead of adding them twice; other batches and days stay.
+    Readers that select the archive columns ignore the extra level and still
+    prune on ``flow_date``.
+    """
+    (
+        flows.select(*ARCHIVE_COLUMNS)
+        .withColumn("ingest_batch", F.lit(batch_tag))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+        .partitionBy("flow_date", "ingest_batch")
+        .parquet(root)
+    )
+
+
 def replace_archive_days(flows: DataFrame, root: str) -> None:
     """Overwrite only the day partitions present in ``flows`` (dynamic overwrite)."""
     (

@@ -67,3 +67,16 @@ def test_replace_days_refuses_stray_rows(spark, tables_dir):
     ingest.replace_days(spark, root, batch, [dt.date(2026, 2, 20), dt.date(2026, 2, 21)], KEY)
     twice = ingest.replace_days(spark, root, batch, [dt.date(2026, 2, 20), dt.date(2026, 2, 21)], KEY)
     assert rows_of_spark(twice) == rows_of_spark(batch.select(*ARCHIVE_COLUMNS))
+
+
+def test_rerun_after_stop_before_ledger_commit(spark, tables_dir):
+    from flowsift.plans.archive import encrypt_payloads
+    from flowsift.sinks import writers
+
+    root = tempfile.mkdtemp(prefix="archive-")
+    first, last = "2026.02.20.00", "2026.02.20.11"
+    lines = ingest.lines_in_hours(capture_lines(spark, tables_dir), first, last)
+    # The archive commit of a run that stopped before writing its ledger entries.
+    writers.write_archive_batch(encrypt_payloads(ingest.clear_rows(lines), KEY), root, ingest.batch_tag(lines))
+    got = ingest.ingest_hourly_flows(spark, tables_dir, first, last, key=KEY, archive_root=root)
+    assert rows_of_spark(got) == rows_of_spark(_expected(spark, tables_dir, first, last))
