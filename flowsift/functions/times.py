@@ -39,14 +39,41 @@ def parse_start_time(text: Column) -> Column:
     return F.when(shaped, ts)
 
 
+def _ntz(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:
+    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s.cast("decimal(8,6)"))
+
+
+def start_part(text: Column, part: str) -> Column:
+    """One calendar field of a start time, read from its fixed position.
+
+    Only meaningful where :func:`parse_start_time` is not NULL; jobs filter on
+    that first, so the time is parsed once and the fields are plain substrings
+    (taking ``year()`` etc. of the parsed value would repeat the parse per field).
+    """
+    pos = {"year": (1, 4), "month": (6, 2), "day": (9, 2), "hour": (12, 2), "minute": (15, 2), "second": (18, 2)}
+    start, length = pos[part]
+    return _int(F.substring(text, start, length))
+
+
 def parse_start_second(text: Column) -> Column:
     """As :func:`parse_start_time`, with the fraction dropped (whole seconds)."""
-    return F.date_trunc("second", parse_start_time(text)).cast("timestamp_ntz")
+    parts = [start_part(text, p) for p in ("year", "month", "day", "hour", "minute", "second")]
+    return F.when(text.rlike(START_TIME_PATTERN), _ntz(*parts))
+
+
+def start_hour(text: Column) -> Column:
+    """The hour a start time falls in (TIMESTAMP_NTZ); NULL when the time is invalid.
+
+    Minutes and seconds are range-checked by the shape pattern, so the time is
+    valid exactly when its date and hour are.
+    """
+    parts = [start_part(text, p) for p in ("year", "month", "day", "hour")]
+    return F.when(text.rlike(START_TIME_PATTERN), _ntz(*parts, F.lit(0), F.lit(0)))
 
 
 def hour_of(ts: Column) -> Column:
-    """Truncate a TIMESTAMP_NTZ to its hour, keeping the NTZ type."""
-    return F.date_trunc("hour", ts).cast("timestamp_ntz")
+    """Truncate a TIMESTAMP_NTZ to its hour from its calendar fields (no time zone involved)."""
+    return _ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
 def file_hour(source_file: Column) -> Column:

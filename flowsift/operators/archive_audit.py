@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions import states
-from flowsift.functions.times import day_key, hour_label, hour_of, parse_start_second, parse_start_time
+from flowsift.functions.times import day_key, hour_label, parse_start_second, parse_start_time, start_hour
 from flowsift.operators.matching import address_roles
 from flowsift.schema import ARCHIVE_COLUMNS
 
@@ -88,7 +88,7 @@ def smb_sweep_fanout(flows: DataFrame, home: str = "10.") -> DataFrame:
         F.col("SrcAddr").startswith(home) & (F.col("Dport") == "445") & states.is_failed(F.col("State"))
     ).select(
         F.col("SrcAddr").alias("src_addr"),
-        hour_of(parse_start_time(F.col("StartTime"))).alias("hour"),
+        start_hour(F.col("StartTime")).alias("hour"),
         "DstAddr",
     ).where(F.col("hour").isNotNull())
     per_target = df.groupBy("src_addr", "hour", "DstAddr").agg(F.count(F.lit(1)).alias("n"))
@@ -112,7 +112,7 @@ def address_hourly_activity(flows: DataFrame, addresses: DataFrame) -> DataFrame
     """Per (ip, role, hour): rows where the address is the source or the destination."""
     roles = address_roles(flows.select("SrcAddr", "DstAddr", "StartTime"), addresses)
     return (
-        roles.select("ip", "role", hour_of(parse_start_time(F.col("StartTime"))).alias("hour"))
+        roles.select("ip", "role", start_hour(F.col("StartTime")).alias("hour"))
         .where(F.col("hour").isNotNull())
         .groupBy("ip", "role", "hour")
         .agg(F.count(F.lit(1)).alias("n_flows"))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsift.functions.lines import field, with_fields
-from flowsift.functions.times import hour_of, parse_start_time
+from flowsift.functions.times import parse_start_time, start_hour
 from flowsift.operators.records import usable_lines
 
 SMB_RDP_PORTS = ("445", "3389")
@@ -26,7 +26,7 @@ MONITORED_PREFIX = "10.32."
 
 def hourly_flow_counts(lines: DataFrame) -> DataFrame:
     """Usable lines per hour of their own start time (late lines count in their hour)."""
-    hour = hour_of(parse_start_time(field(F.col("parts"), 0)))
+    hour = start_hour(field(F.col("parts"), 0))
     return (
         usable_lines(lines)
         .select(hour.alias("hour"))
@@ -52,7 +52,7 @@ def smb_rdp_hourly_series(lines: DataFrame, home: str = HOME_PREFIX, ports: Sequ
     """All six (port x direction) hourly series from one scan of the lines."""
     df = with_fields(lines)
     port = field(F.col("parts"), 7)
-    hour = hour_of(parse_start_time(field(F.col("parts"), 0)))
+    hour = start_hour(field(F.col("parts"), 0))
     return (
         df.where((F.col("n_fields") >= 8) & port.isin(*ports))
         .select(
@@ -73,7 +73,7 @@ def approx_hourly_distinct_sources(
     """HyperLogLog++ estimate of distinct sources per (port, hour)."""
     df = with_fields(lines)
     port = field(F.col("parts"), 7)
-    hour = hour_of(parse_start_time(field(F.col("parts"), 0)))
+    hour = start_hour(field(F.col("parts"), 0))
     return (
         df.where((F.col("n_fields") >= 8) & port.isin(*ports))
         .select(port.alias("port"), hour.alias("hour"), field(F.col("parts"), 3).alias("src"))

@@ -30,8 +30,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def usable_lines(lines: DataFrame) -> DataFrame:
-    """Classified lines that can be ingested (exactly 18 fields, not the header)."""
-    return classify_lines(lines).where(F.col("kind") == "usable")
+    """Lines that can be ingested (exactly 18 fields, not the header), with their parts."""
+    return with_fields(lines).where((F.col("n_fields") == 18) & ~is_header(F.col("clean")))
 
 
 def named_fields(parts_col: str = "parts") -> list:

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsift.functions.times import parse_start_time
+from flowsift.functions.times import parse_start_time, start_part
 from flowsift.operators import filters
 
 SMB_RDP_PORTS = ("445", "3389")
@@ -24,27 +24,21 @@ HOME_PREFIX = "10."
 LARGE_FLOW_BYTES = 28000
 
 
-def with_calendar_parts(flows: DataFrame, ts_col: str = "_ts") -> DataFrame:
-    ts = F.col(ts_col)
-    return flows.withColumns(
-        {
-            "year": F.year(ts),
-            "month": F.month(ts),
-            "day": F.dayofmonth(ts),
-            "hour": F.hour(ts),
-        }
-    )
-
-
 def calendar_histogram(flows: DataFrame, by_year: bool = True) -> DataFrame:
     """Rows per (year,) month, day and hour of StartTime; invalid times left out.
 
     ``by_year=False`` merges equal month, day and hour of different years (the
-    legacy four-column histogram).
+    legacy four-column histogram).  The time is parsed once, in the filter;
+    the calendar fields are then read from their fixed positions.
     """
     keys = ["year", "month", "day", "hour"] if by_year else ["month", "day", "hour"]
-    df = flows.select(parse_start_time(F.col("StartTime")).alias("_ts")).where(F.col("_ts").isNotNull())
-    return with_calendar_parts(df).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_flows"))
+    text = F.col("StartTime")
+    return (
+        flows.where(parse_start_time(text).isNotNull())
+        .select(*[start_part(text, k).alias(k) for k in keys])
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("n_flows"))
+    )
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.functions.times import hour_of, parse_start_time
+from flowsift.functions.times import start_hour
 from flowsift.operators import line_metrics, models, records
 from flowsift.sources.tables import capture_lines, flow_archive
 
@@ -46,7 +46,7 @@ def host_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5) ->
 
 def archive_hourly_series(flows: DataFrame, home: str = HOME_PREFIX) -> DataFrame:
     """The six SMB/RDP hourly series computed from archive rows."""
-    ts = hour_of(parse_start_time(F.col("StartTime")))
+    ts = start_hour(F.col("StartTime"))
     s, d = F.col("SrcAddr").startswith(home), F.col("DstAddr").startswith(home)
     dirs = F.array_compact(F.array(F.when(s, F.lit("from")), F.when(d, F.lit("to")), F.when(s & d, F.lit("both"))))
     return (

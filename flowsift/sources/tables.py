@@ -27,8 +27,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def capture_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw capture lines: ``source_file``, ``line_no`` (1-based), ``line``."""
-    return read_table(spark, tables_dir, CAPTURE_LINES)
+    """Raw capture lines: ``source_file``, ``line_no`` (1-based), ``line``.
+
+    Every job over the lines splits and parses each one, so an input read by
+    fewer tasks than there are cores is spread first (see
+    :func:`spread_if_underpartitioned`).
+    """
+    return spread_if_underpartitioned(read_table(spark, tables_dir, CAPTURE_LINES))
 
 
 def file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
