@@ -110,8 +110,25 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def make_folder(df: DataFrame, path: str) -> None:
+    """Create an (empty) folder on whatever file system ``path`` names."""
+    spark = df.sparkSession
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(jpath):
+        raise FileExistsError(path)
+    fs.mkdirs(jpath)
+
+
 def export_csv(df: DataFrame, path: str, header: bool = False) -> None:
-    """Unsorted CSV export; the default mode refuses to overwrite an existing path."""
+    """Unsorted CSV export to a new folder (an existing path is refused).
+
+    An empty result leaves just the folder: Spark would otherwise write one
+    empty part file (or one holding only the header line).
+    """
+    if df.isEmpty():
+        make_folder(df, path)
+        return
     df.write.options(**VERBATIM_CSV).option("header", str(header).lower()).csv(path)
 
 

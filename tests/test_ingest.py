@@ -80,3 +80,11 @@ def test_rerun_after_stop_before_ledger_commit(spark, tables_dir):
     writers.write_archive_batch(encrypt_payloads(ingest.clear_rows(lines), KEY), root, ingest.batch_tag(lines))
     got = ingest.ingest_hourly_flows(spark, tables_dir, first, last, key=KEY, archive_root=root)
     assert rows_of_spark(got) == rows_of_spark(_expected(spark, tables_dir, first, last))
+
+
+def test_empty_export_writes_no_parts(spark):
+    from flowsift.sinks import writers
+
+    out = os.path.join(tempfile.mkdtemp(prefix="export-"), "empty")
+    writers.export_csv(spark.createDataFrame([], "a string"), out, header=True)
+    assert os.path.isdir(out) and not [f for f in os.listdir(out) if f.startswith("part-")]
