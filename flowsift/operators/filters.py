@@ -104,3 +104,13 @@ def total_bytes_over(n: int) -> Column:
 
 def select_flows(flows: DataFrame, condition: Column) -> DataFrame:
     return flows.where(condition)
+
+
+def query_flows_sql(flows: DataFrame, sql: str, args: dict | None = None, view: str = "flows") -> DataFrame:
+    """Run a SQL statement over flows registered as a temporary view.
+
+    Values belong in ``args`` (named parameters such as ``:port``), never in
+    the statement text, so the same plan serves every value.
+    """
+    flows.createOrReplaceTempView(view)
+    return flows.sparkSession.sql(sql, args=args or {})

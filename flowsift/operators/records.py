@@ -117,3 +117,30 @@ def file_summary(lines: DataFrame) -> DataFrame:
             F.count_if(usable & (F.col("start_time") < F.col("file_hour"))).alias("n_late"),
         )
     )
+
+
+def with_start_time(flows: DataFrame, precision: str = "us") -> DataFrame:
+    """Add ``start_time``: StartTime parsed with microseconds (``us``) or whole seconds (``s``)."""
+    from flowsift.functions.times import parse_start_second
+
+    parse = parse_start_time if precision == "us" else parse_start_second
+    return flows.withColumn("start_time", parse(F.col("StartTime")))
+
+
+def with_calendar_parts(flows: DataFrame) -> DataFrame:
+    """Add ``year``, ``month``, ``day`` and ``hour`` of StartTime (NULL when it is invalid)."""
+    from flowsift.functions.times import start_part
+
+    valid = parse_start_time(F.col("StartTime")).isNotNull()
+    return flows.withColumns(
+        {k: F.when(valid, start_part(F.col("StartTime"), k)) for k in ("year", "month", "day", "hour")}
+    )
+
+
+def filter_field_count(lines: DataFrame, least: int, most: int | None = None) -> DataFrame:
+    """Lines whose comma field count lies in [least, most] (``most`` open when None)."""
+    df = with_fields(lines)
+    cond = F.col("n_fields") >= least
+    if most is not None:
+        cond = cond & (F.col("n_fields") <= most)
+    return df.where(cond)

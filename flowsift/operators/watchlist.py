@@ -92,3 +92,11 @@ def append_entries(entries: DataFrame, requests: DataFrame) -> DataFrame:
         "ip", "added_on", F.lit(None).cast("long").alias("line_no"), F.col("request_id").cast("long")
     )
     return existing.unionByName(new)
+
+
+def normalize_indicators(df: DataFrame, column: str) -> DataFrame:
+    """One row per distinct address token of ``column`` (comma/space separated, stripped)."""
+    return (
+        df.select(F.explode(split_tokens(F.col(column))).alias("ip"))
+        .distinct()
+    )

@@ -144,3 +144,13 @@ def export_single_file(df: DataFrame, path: str, order_by: Sequence[str], header
     concatenates the sorted ranges in order into the single writer.
     """
     df.orderBy(*order_by).coalesce(1).write.options(**VERBATIM_CSV).option("header", str(header).lower()).csv(path)
+
+
+def export_joined_lines(df: DataFrame, path: str) -> None:
+    """Write rows as unquoted comma-joined text lines, NULL written as empty.
+
+    ``concat_ws`` skips NULLs, which would shift later fields left, so each
+    value is coalesced to empty text first.
+    """
+    joined = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
+    df.select(joined.alias("line")).write.text(path)
