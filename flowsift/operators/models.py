@@ -88,7 +88,7 @@ def fit_flow_classifier(train: DataFrame, seed: int = 7):
         inputCols=NUMERIC_FEATURES + [f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCol="features"
     )
     forest = RandomForestClassifier(
-        labelCol="target", featuresCol="features", numTrees=40, maxDepth=12, maxBins=64, seed=seed
+        labelCol="target", featuresCol="features", numTrees=24, maxDepth=10, maxBins=64, seed=seed
     )
     return Pipeline(stages=[*indexers, target, assembler, forest]).fit(train)
 

@@ -28,3 +28,18 @@ def test_round_trip_and_laws(spark):
     assert len(same) == 2 and same[0] != same[1]
     with pytest.raises(Exception):
         sealed.select(decrypt_payload(F.col("c"), F.lit(WRONG_KEY))).where(F.col("c").isNotNull()).collect()
+
+
+def test_huge_payload_survives_export_and_read(spark, tmp_path):
+    from flowsift.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA
+    from flowsift.sinks.writers import export_csv
+    from flowsift.sources.stored import scan_export
+
+    big = "s[9]=" + ("a,\"b\" \t" * 157_143)[:1_100_000]
+    row = ["2018/04/10 00:00:00.000000"] + ["x"] * 15 + [big, ""] + [None]
+    df = spark.createDataFrame([tuple(row)], ARCHIVE_SCHEMA)
+    out = str(tmp_path / "export")
+    export_csv(df, out)
+    back = scan_export(spark, out, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS).collect()
+    assert len(back) == 1
+    assert back[0]["srcUdata"] == big and back[0]["dstUdata"] == "" and back[0]["flow_date"] is None
