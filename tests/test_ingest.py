@@ -88,3 +88,23 @@ def test_empty_export_writes_no_parts(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="export-"), "empty")
     writers.export_csv(spark.createDataFrame([], "a string"), out, header=True)
     assert os.path.isdir(out) and not [f for f in os.listdir(out) if f.startswith("part-")]
+
+
+def test_ingest_matches_independent_statement(spark, duck, tables_dir):
+    """Ingested rows against DuckDB for the fields and day, plain Python for the payload rule."""
+    from flowsift.plans.reference_sql import LINES_CTE, start_time
+    from flowsift.schema import HEADER_LINE
+    from tests.test_functions import decode_by_hand
+
+    fields = ", ".join(f"parts[{i + 1}]" for i in range(18))
+    sql = f"""WITH {LINES_CTE}
+      SELECT {fields}, CAST({start_time('parts[1]')} AS DATE) FROM lp
+      WHERE n_fields = 18 AND clean <> '{HEADER_LINE}'"""
+    want = []
+    for r in duck.execute(sql).fetchall():
+        r = list(r)
+        r[16], r[17] = decode_by_hand(r[16]), decode_by_hand(r[17])
+        want.append(tuple(r))
+    got = ingest.ingest_hourly_flows(spark, tables_dir, key=KEY, archive_root=tempfile.mkdtemp(prefix="archive-"))
+    got_rows = sorted((tuple(r) for r in got.collect()), key=repr)
+    assert got_rows == sorted(want, key=repr)
