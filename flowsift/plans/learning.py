@@ -67,15 +67,15 @@ def hourly_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: flo
     (hours without flows count as zero).  Each hour of the capture lines'
     series gets a z-score; ``is_anomaly`` marks |z| above ``threshold``.
     """
-    hist = archive_hourly_series(flow_archive(spark, tables_dir))
-    span = hist.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    n_hours = span.select(
-        (F.timestamp_diff("HOUR", F.col("lo"), F.col("hi")) + 1).cast("double").alias("n_hours")
-    )
+    hist = archive_hourly_series(flow_archive(spark, tables_dir)).cache()
+    span = hist.agg(
+        (F.timestamp_diff("HOUR", F.min("hour"), F.max("hour")) + 1).cast("double").alias("n_hours")
+    ).first()
+    n = F.lit(span["n_hours"] or 1.0)
     baseline = (
         hist.groupBy("port", "direction")
         .agg(F.sum("n_flows").alias("s1"), F.sum(F.col("n_flows") * F.col("n_flows")).alias("s2"))
-        .join(F.broadcast(n_hours), how="cross")
+        .withColumn("n_hours", n)
         .select(
             "port",
             "direction",
