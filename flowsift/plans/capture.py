@@ -20,7 +20,7 @@ from flowsift.functions.times import file_day, file_hour, sensor_of
 from flowsift.operators import line_metrics, records
 from flowsift.operators.matching import address_roles
 from flowsift.operators.watchlist import parse_watchlist
-from flowsift.plans.reference_sql import HEADER, LINES_CTE, WATCH_CTE
+from flowsift.plans.reference_sql import HEADER, LINES_CTE, WATCH_CTE, decoded
 from flowsift.plans.reference_sql import file_hour as _fh
 from flowsift.plans.reference_sql import start_time as _st
 from flowsift.session import run_folder
@@ -335,3 +335,9 @@ SELECT a.source_file, a.file_hour, a.first_arrival,
                                    AND b.first_arrival < a.first_arrival) AS out_of_order
 FROM p a
 """
+
+DECODED_PAYLOADS_SQL = f"""
+WITH {LINES_CTE}
+SELECT source_file, line_no, {decoded('parts[17]')} AS srcUdata, {decoded('parts[18]')} AS dstUdata
+FROM lp WHERE n_fields = 18 AND clean <> '{HEADER}'
+"""

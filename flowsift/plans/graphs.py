@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsift.operators import graph
+from flowsift.plans.reference_sql import established as _est
+from flowsift.plans.reference_sql import start_time as _st
 from flowsift.sources.tables import flow_archive
 
 # Default seed: the home host seen sweeping SMB, from when its scanning started.
@@ -29,3 +31,26 @@ def infection_spread_trace(
     flows = flow_archive(spark, tables_dir).select("SrcAddr", "DstAddr", "Dport", "State", "StartTime")
     seed_df = spark.createDataFrame(list(seeds), "ip string, infected_at timestamp_ntz")
     return graph.earliest_infection(graph.smb_infection_edges(flows), seed_df)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): recursive statements of the same fixpoints.
+# ---------------------------------------------------------------------------
+COMPONENTS_SQL = f"""
+WITH RECURSIVE
+e AS (SELECT SrcAddr AS a, DstAddr AS b FROM flow_archive WHERE {_est()}
+      UNION SELECT DstAddr, SrcAddr FROM flow_archive WHERE {_est()}),
+reach(v, label) AS (
+  SELECT a, a FROM e UNION SELECT e.b, reach.label FROM reach JOIN e ON e.a = reach.v)
+SELECT v AS ip, min(label) AS component FROM reach GROUP BY v
+"""
+
+INFECTION_SQL = f"""
+WITH RECURSIVE
+e AS (SELECT DISTINCT SrcAddr AS src, DstAddr AS dst, {_st("StartTime")} AS t FROM flow_archive
+      WHERE Dport = '445' AND {_est()} AND {_st("StartTime")} IS NOT NULL),
+inf(ip, t) AS (
+  SELECT '10.32.7.13', TIMESTAMP '2026-02-12 09:00:00'
+  UNION SELECT e.dst, e.t FROM inf JOIN e ON e.src = inf.ip AND e.t >= inf.t)
+SELECT ip, min(t) AS infected_at FROM inf GROUP BY ip
+"""

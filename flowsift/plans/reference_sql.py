@@ -76,3 +76,29 @@ ARCHIVE_COLS = ", ".join(FLOW_FIELDS + ["flow_date"])
 
 def qualified(alias: str) -> str:
     return ", ".join(f"{alias}.{c}" for c in FLOW_FIELDS + ["flow_date"])
+
+
+def decoded(v: str) -> str:
+    """The printable form of a ``prefix=base64`` payload, in SQL."""
+    eq = f"strpos({v}, '=')"
+    prefix = f"(CASE WHEN {eq} > 0 THEN substr({v}, 1, {eq}) ELSE '' END)"
+    body = f"(CASE WHEN {eq} > 0 THEN substr({v}, {eq} + 1) ELSE {v} END)"
+    clean = f"regexp_replace({body}, '[^A-Za-z0-9+/=]', '', 'g')"
+    valid = (
+        f"(length({clean}) % 4 = 0 AND regexp_full_match({clean}, "
+        f"'([A-Za-z0-9+/]{{4}})*([A-Za-z0-9+/]{{2}}==|[A-Za-z0-9+/]{{3}}=)?'))"
+    )
+    hx = f"hex(from_base64({clean}))"
+    byte = f"CAST(('0x' || substr({hx}, i + 1, 2)) AS INTEGER)"
+    text = (
+        f"array_to_string(list_transform(range(0, length({hx}), 2), lambda i: "
+        f"CASE WHEN {byte} BETWEEN 32 AND 126 OR {byte} IN (9, 11, 12) THEN chr({byte}) ELSE '.' END), '')"
+    )
+    return f"(CASE WHEN {v} IS NULL THEN NULL WHEN {valid} THEN {prefix} || {text} ELSE {v} END)"
+
+
+def usable_rows(extra: str = "") -> str:
+    """Usable capture lines as archive fields with decoded payloads (a SELECT over ``lp``)."""
+    cols = [f"parts[{i + 1}] AS {n}" for i, n in enumerate(FLOW_FIELDS[:16])]
+    cols += [f"{decoded('parts[17]')} AS srcUdata", f"{decoded('parts[18]')} AS dstUdata"]
+    return f"SELECT {', '.join(cols)}{extra} FROM lp WHERE n_fields = 18 AND clean <> '{HEADER}'"
