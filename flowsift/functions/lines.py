@@ -38,8 +38,3 @@ def with_fields(lines, line_col: str = "line"):
     return lines.withColumn("clean", clean).withColumn("parts", split_fields(F.col("clean"))).withColumn(
         "n_fields", F.size("parts")
     )
-
-
-def is_usable(clean: Column, n_fields: Column) -> Column:
-    """A line that can be ingested: not the header and exactly 18 fields."""
-    return (n_fields == 18) & ~is_header(clean)

@@ -8,8 +8,6 @@ appended twice evenly over the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -141,7 +139,3 @@ def address_hits(flows: DataFrame, addresses: DataFrame) -> DataFrame:
         "first_seen",
         "last_seen",
     )
-
-
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)

@@ -102,10 +102,6 @@ def total_bytes_over(n: int) -> Column:
     return F.col("TotBytes").try_cast("long") > F.lit(n)
 
 
-def select_flows(flows: DataFrame, condition: Column) -> DataFrame:
-    return flows.where(condition)
-
-
 def query_flows_sql(flows: DataFrame, sql: str, args: dict | None = None, view: str = "flows") -> DataFrame:
     """Run a SQL statement over flows registered as a temporary view.
 

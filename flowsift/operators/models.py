@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from flowsift.functions import states
 
-CLASSES = ("background", "infected", "normal")
-
-
 def label_class(label: Column) -> Column:
     """Class of a ground-truth label; NULL labels have no class."""
     return (
