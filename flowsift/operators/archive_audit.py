@@ -63,18 +63,16 @@ def port_scan_suspects(flows: DataFrame, prefix: str = "10.32.", min_ports: int
         F.col("SrcAddr").alias("src_addr"),
         F.col("DstAddr").alias("dst_addr"),
         F.coalesce(F.col("Dport"), F.lit("")).alias("port"),
-        states.is_failed(F.col("State")).alias("failed"),
-    )
-    # Reduce to (pair, port) first: the final per-pair shuffle then carries one row per port.
-    per_port = df.groupBy("src_addr", "dst_addr", "port").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("failed")).alias("nf")
+        F.coalesce(states.is_failed(F.col("State")), F.lit(False)).alias("failed"),
     )
+    # One distinct aggregate plus plain counts: Spark de-duplicates (pair, port)
+    # map-side and shuffles once, by pair.
     return (
-        per_port.groupBy("src_addr", "dst_addr")
+        df.groupBy("src_addr", "dst_addr")
         .agg(
-            F.count(F.lit(1)).alias("n_ports"),
-            F.sum("n").cast("long").alias("n_flows"),
-            F.sum("nf").cast("long").alias("n_failed"),
+            F.count_distinct("port").alias("n_ports"),
+            F.count(F.lit(1)).alias("n_flows"),
+            F.count_if(F.col("failed")).alias("n_failed"),
         )
         .where(F.col("n_ports") >= min_ports)
     )
@@ -89,9 +87,8 @@ def smb_sweep_fanout(flows: DataFrame, home: str = "10.") -> DataFrame:
         start_hour(F.col("StartTime")).alias("hour"),
         "DstAddr",
     ).where(F.col("hour").isNotNull())
-    per_target = df.groupBy("src_addr", "hour", "DstAddr").agg(F.count(F.lit(1)).alias("n"))
-    return per_target.groupBy("src_addr", "hour").agg(
-        F.count("DstAddr").alias("n_targets"), F.sum("n").cast("long").alias("n_flows")
+    return df.groupBy("src_addr", "hour").agg(
+        F.count_distinct("DstAddr").alias("n_targets"), F.count(F.lit(1)).alias("n_flows")
     )
 
 

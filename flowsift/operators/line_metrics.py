@@ -99,11 +99,14 @@ def distinct_contacts(lines: DataFrame, prefix: str = MONITORED_PREFIX) -> DataF
 
 
 def port_spread(lines: DataFrame, prefix: str = MONITORED_PREFIX) -> DataFrame:
-    """Exact distinct destination ports per (source, destination) pair."""
-    return (
-        distinct_contacts(lines, prefix)
-        .groupBy("src_addr", "dst_addr")
-        .agg(F.count(F.lit(1)).alias("n_ports"))
+    """Exact distinct destination ports per (source, destination) pair.
+
+    A single distinct aggregate: rows are de-duplicated per (pair, port) on
+    the map side and shuffled once, by pair; a pair can carry at most as many
+    rows as there are distinct ports, so a hot scanner does not skew it.
+    """
+    return monitored_contacts(lines, prefix).groupBy("src_addr", "dst_addr").agg(
+        F.count_distinct("dst_port").alias("n_ports")
     )
 
 
