@@ -130,21 +130,20 @@ def host_profiles(flows: DataFrame, home: str | None = None, rsd: float = 0.02)
         F.approx_count_distinct("DstAddr", rsd).alias("n_targets"),
         F.approx_count_distinct("Dport", rsd).alias("n_ports"),
         F.avg(F.coalesce(states.is_failed(F.col("State")).cast("double"), F.lit(0.0))).alias("failed_share"),
-        F.avg(F.col("Dport").isin("445", "3389").cast("double")).alias("smb_rdp_share"),
+        F.avg(F.coalesce(F.col("Dport").isin("445", "3389"), F.lit(False)).cast("double")).alias("smb_rdp_share"),
         F.avg(F.log1p(F.coalesce(F.col("TotBytes").try_cast("double"), F.lit(0.0)))).alias("mean_log_bytes"),
         F.avg(F.log1p(F.coalesce(F.col("TotPkts").try_cast("double"), F.lit(0.0)))).alias("mean_log_pkts"),
     )
-    return agg.withColumns(
-        {
-            "h_flows": F.log1p("n_flows"),
-            "h_targets": F.log1p("n_targets"),
-            "h_ports": F.log1p("n_ports"),
-            "h_failed_share": F.col("failed_share"),
-            "h_smb_share": F.col("smb_rdp_share"),
-            "h_bytes": F.col("mean_log_bytes"),
-            "h_pkts": F.col("mean_log_pkts"),
-        }
-    )
+    features = {
+        "h_flows": F.log1p("n_flows"),
+        "h_targets": F.log1p("n_targets"),
+        "h_ports": F.log1p("n_ports"),
+        "h_failed_share": F.col("failed_share"),
+        "h_smb_share": F.col("smb_rdp_share"),
+        "h_bytes": F.col("mean_log_bytes"),
+        "h_pkts": F.col("mean_log_pkts"),
+    }
+    return agg.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in features.items()})
 
 
 def cluster_hosts(profiles: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowsift.operators import models, records
 from flowsift.plans import learning
 from flowsift.sources.tables import capture_lines
+from tests.conftest import data_dir
 
 
 def test_flow_classifier_macro_f1(spark, tables_dir):
@@ -33,3 +35,13 @@ def test_scanner_scores_highest(spark, tables_dir):
 def test_anomalies_have_baselines(spark, tables_dir):
     out = learning.hourly_volume_anomalies(spark, tables_dir)
     assert out.where(F.col("baseline_mean").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_open_ended_jobs_run_on_small_and_odd_tables(spark, folder):
+    tables_dir = data_dir(folder)
+    for job in (learning.host_behavior_clusters, learning.infected_host_detection, learning.hourly_volume_anomalies):
+        out = job(spark, tables_dir)
+        assert out.count() >= 0
+    clusters = learning.host_behavior_clusters(spark, tables_dir)
+    assert clusters.count() == clusters.select("ip").distinct().count()
