@@ -63,7 +63,12 @@ def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
     for itself.  A large input already has at least as many splits as cores,
     so this adds no shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores)
     return df
