@@ -2,9 +2,12 @@
 
 Both algorithms are semi-naive: each round only propagates from the vertices
 whose value changed in the previous round (the frontier), so later rounds
-touch a shrinking part of the graph.  Each round's result is cut from its lineage with a reliable ``checkpoint()``
-into the shared ``spark.checkpoint.dir``, so a lost executor recomputes at
-most one round, never the whole history.
+touch a shrinking part of the graph.  Each round's tables are written as
+Parquet under a run folder of the shared ``spark.checkpoint.dir`` and read
+back, which cuts the lineage (a lost executor recomputes at most one round)
+and keeps every round's plan as small as the first: a checkpointed
+DataFrame keeps its origin plan for statistics, so plans grown from
+repeated ``checkpoint()`` calls get slower to optimise round after round.
 """
 
 from __future__ import annotations
@@ -14,7 +17,22 @@ from pyspark.sql import functions as F
 
 from flowsift.functions import states
 from flowsift.functions.times import parse_start_time
-from flowsift.session import ensure_checkpoint_dir
+from flowsift.session import run_folder
+
+
+class _RoundStore:
+    """Writes a round's table under a run folder and reads it back with a fresh plan."""
+
+    def __init__(self, spark, purpose: str):
+        self.spark = spark
+        self.root = run_folder(spark, purpose)
+        self.n = 0
+
+    def put(self, df: DataFrame, name: str) -> DataFrame:
+        self.n += 1
+        path = f"{self.root}/{self.n:05d}-{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
 MAX_ROUNDS = 10_000
 
@@ -36,31 +54,36 @@ def established_vertices(flows: DataFrame) -> DataFrame:
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(ip, component): component is the least vertex (byte-wise) of its component.
 
-    Min-label propagation: every vertex starts with its own label and takes
-    the least label among its neighbours until nothing changes.  Each round
-    is one join of the frontier's labels to the edges plus one aggregation.
+    Min-label propagation with pointer jumping: every vertex starts with its
+    own label; each round it takes the least label offered by a neighbour
+    whose label just improved, or the new label of the vertex its own label
+    points at (if that one just improved).  Labels are always vertices of the
+    same component and only decrease, so the fixed point is the component's
+    least vertex; the jumps bring a long chain down in logarithmically many
+    rounds instead of one round per hop.
     """
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = vertices.select(F.col("v"), F.col("v").alias("label")).checkpoint(eager=True)
+    store = _RoundStore(vertices.sparkSession, "components")
+    edges = store.put(edges, "edges")
+    labels = store.put(vertices.select(F.col("v"), F.col("v").alias("label")), "labels")
     frontier = labels
-    for round_no in range(1, MAX_ROUNDS + 1):
-        offers = (
-            frontier.join(edges, frontier["v"] == edges["a"])
-            .groupBy(F.col("b").alias("v"))
-            .agg(F.min("label").alias("offer"))
+    for _ in range(MAX_ROUNDS):
+        by_edge = frontier.join(edges, frontier["v"] == edges["a"]).select(
+            F.col("b").alias("v"), F.col("label").alias("offer")
         )
+        hop = frontier.select(F.col("v").alias("_via"), F.col("label").alias("offer"))
+        by_jump = labels.join(hop, labels["label"] == hop["_via"]).select("v", "offer")
+        offers = by_edge.unionByName(by_jump).groupBy("v").agg(F.min("offer").alias("offer"))
         improved = offers.join(labels, "v").where(F.col("offer") < F.col("label")).select(
             "v", F.col("offer").alias("label")
         )
-        improved = improved.checkpoint(eager=True)
+        improved = store.put(improved, "improved")
         if improved.isEmpty():
             break
-        labels = (
-            labels.join(improved.withColumnRenamed("label", "new"), "v", "left")
-            .select("v", F.coalesce("new", "label").alias("label"))
-            .checkpoint(eager=True)
+        labels = store.put(
+            labels.join(improved.withColumnRenamed("label", "new"), "v", "left").select(
+                "v", F.coalesce("new", "label").alias("label")
+            ),
+            "labels",
         )
         frontier = improved
     return labels.select(F.col("v").alias("ip"), F.col("label").alias("component"))
@@ -87,10 +110,9 @@ def earliest_infection(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     once src is infected at or before t.  Rounds relax only edges leaving the
     hosts whose infection time improved in the previous round.
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    best = seeds.groupBy("ip").agg(F.min("infected_at").alias("infected_at")).checkpoint(eager=True)
+    store = _RoundStore(edges.sparkSession, "infection")
+    edges = store.put(edges, "edges")
+    best = store.put(seeds.groupBy("ip").agg(F.min("infected_at").alias("infected_at")), "best")
     frontier = best
     for _ in range(MAX_ROUNDS):
         offers = (
@@ -99,18 +121,19 @@ def earliest_infection(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             .groupBy(F.col("dst").alias("ip"))
             .agg(F.min("t").alias("offer"))
         )
-        improved = (
+        improved = store.put(
             offers.join(best, "ip", "left")
             .where(F.col("infected_at").isNull() | (F.col("offer") < F.col("infected_at")))
-            .select("ip", F.col("offer").alias("infected_at"))
-            .checkpoint(eager=True)
+            .select("ip", F.col("offer").alias("infected_at")),
+            "improved",
         )
         if improved.isEmpty():
             break
-        best = (
-            best.join(improved.withColumnRenamed("infected_at", "new"), "ip", "full")
-            .select("ip", F.least("new", "infected_at").alias("infected_at"))
-            .checkpoint(eager=True)
+        best = store.put(
+            best.join(improved.withColumnRenamed("infected_at", "new"), "ip", "full").select(
+                "ip", F.least("new", "infected_at").alias("infected_at")
+            ),
+            "best",
         )
         frontier = improved
     return best

@@ -89,3 +89,16 @@ def test_infection_spread_matches_earliest_arrival(spark, duck, tables_dir):
                 heapq.heappush(heap, (et, v))
     assert got == best
     assert all(isinstance(v, dt.datetime) for v in got.values())
+
+
+def test_components_of_a_long_chain(spark):
+    from flowsift.operators import graph
+
+    # A made-up chain of 64 hosts, edges in both directions, listed out of order.
+    names = [f"h{i:04d}" for i in range(64)]
+    pairs = [(names[i], names[i + 1]) for i in range(63)]
+    pairs = pairs[::2] + pairs[1::2]
+    edges = spark.createDataFrame(pairs + [(b, a) for a, b in pairs], "a string, b string")
+    vertices = spark.createDataFrame([(n,) for n in names], "v string")
+    got = graph.connected_components(vertices, edges).collect()
+    assert len(got) == 64 and {r["component"] for r in got} == {"h0000"}
