@@ -78,10 +78,10 @@ def smb_rdp_hourly_series(
 ) -> DataFrame:
     """Six hourly series (port x from/to/both) from one read, each written as one sorted file.
 
-    The series are computed once and cached so the single-file writes of the
-    six series reuse one scan of the lines.
+    One write job covers all six series: a single scan of the lines, one
+    aggregation, then one file per (port, direction) folder, sorted by hour.
     """
-    series = line_metrics.smb_rdp_hourly_series(capture_lines(spark, tables_dir), home, ports).cache()
+    series = line_metrics.smb_rdp_hourly_series(capture_lines(spark, tables_dir), home, ports)
     out = out_dir or run_folder(spark, "smb-rdp-series")
     (
         series.repartition(F.col("port"), F.col("direction"))
