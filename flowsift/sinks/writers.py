@@ -47,22 +47,22 @@ def write_archive(flows: DataFrame, root: str, mode: str = "append") -> None:
     )
 
 
-def write_archive_batch(flows: DataFrame, root: str, batch_tag: str) -> None:
-    """Write one ingest batch as ``flow_date=D/ingest_batch=T`` partitions, idempotently.
-
-    Dynamic partition overwrite replaces only the partitions this batch
-    writes, so writing the same batch again (a rerun after a stop) replaces
-    its own rows instead of adding them twice; other batches and days stay.
-    Readers that select the archive columns ignore the extra level and still
-    prune on ``flow_date``.
+def write_archive_by_file(flows: DataFrame, root: str) -> None:
+    """Write archive rows as ``flow_date=D/ingest_file=F`` partitions, idempotently.
+
+    ``flows`` carries the archive columns and ``source_file``.  Dynamic
+    partition overwrite replaces only the partitions written, and every
+    partition belongs to one capture file, so ingesting a file again (a
+    rerun after a stop, over any range) replaces that file's rows instead of
+    adding them twice; other files and days stay.  Readers that select the
+    archive columns ignore the extra level and still prune on ``flow_date``.
     """
     (
-        flows.select(*ARCHIVE_COLUMNS)
-        .withColumn("ingest_batch", F.lit(batch_tag))
+        flows.select(*ARCHIVE_COLUMNS, F.col("source_file").alias("ingest_file"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("flow_date", "ingest_batch")
+        .partitionBy("flow_date", "ingest_file")
         .parquet(root)
     )
 
