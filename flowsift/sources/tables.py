@@ -30,10 +30,10 @@ def capture_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw capture lines: ``source_file``, ``line_no`` (1-based), ``line``.
 
     Every job over the lines splits and parses each one, so an input read by
-    fewer tasks than there are cores is spread first (see
-    :func:`spread_if_underpartitioned`).
+    fewer tasks than there are cores is spread first, keeping each capture
+    file's lines together (see :func:`spread_if_underpartitioned`).
     """
-    return spread_if_underpartitioned(read_table(spark, tables_dir, CAPTURE_LINES))
+    return spread_if_underpartitioned(read_table(spark, tables_dir, CAPTURE_LINES), "source_file")
 
 
 def file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SEARCH_REQUESTS)
 
 
-def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
+def spread_if_underpartitioned(df: DataFrame, *by: str) -> DataFrame:
     """Spread rows over every core when a scan yields fewer splits than cores.
 
     Parquet splits by row group, so a small table written as one row group is
@@ -70,5 +70,5 @@ def spread_if_underpartitioned(df: DataFrame) -> DataFrame:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
     if splits < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *by) if by else df.repartition(cores)
     return df
