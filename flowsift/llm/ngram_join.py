@@ -7,8 +7,9 @@ sketch over all documents), so prefixes hold what is peculiar to a document.
 
 1. Documents with the same set are one from here on, and documents with the
    same size and prefix are one *group*.
-2. Groups that share an n-gram of their prefixes are connected; connected groups
-   form a *family*.  Every similar pair lies within one family.
+2. Groups that share an n-gram of their prefixes, and are of sizes and positions
+   that leave room for enough others, are connected; connected groups form a
+   *family*.  Every similar pair lies within one family.
 3. Families are expanded to their documents, in blocks, and every pair of
    documents in a family is verified exactly.
 
@@ -30,7 +31,9 @@ from flowsift.llm.text_arrays import find_words, mix, portions, row_bounds, sort
 from flowsift.operators.graph import connected_components
 from flowsift.session import run_folder
 
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
+# Groups that share one n-gram are compared pair by pair up to this number.
+SHORT_RUN = 32
 BLOCK = 512
 _COLUMNS = 2048
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
@@ -99,51 +102,63 @@ def signatures(documents: DataFrame, words: int, percent: int, levels: np.ndarra
     return _texts(documents).mapInArrow(sign, schema)
 
 
-def _links_to_first(tokens: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where each token occurs first, and a pair (first group, other group) for its later occurrences."""
-    _, first, which = np.unique(tokens, return_index=True, return_inverse=True)
-    a, b = groups[first][which], groups
-    return first, a[a != b], b[a != b]
+def _needed(n: np.ndarray, m: np.ndarray, percent: int) -> np.ndarray:
+    """The least common n-grams of similar sets of these sizes."""
+    return -(-percent * (n + m) // (100 + percent))
 
 
-def prefix_links(signed: DataFrame) -> DataFrame:
-    """Distinct (a, b) that connect all groups with a common n-gram in their prefixes.
+def _run_links(run: np.ndarray, n: np.ndarray, at: np.ndarray, group: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of groups in rows sorted by run (one n-gram's groups) and size.
 
-    Each task first links the groups it holds itself, so a common n-gram sends one row per batch to the shuffle.
+    In a short run every pair is tried: if this is their first common n-gram, at
+    most what follows it in both can be common too.  In a long run each group is
+    linked to the next larger one, unless they differ too much in size for any
+    pair across that gap.
     """
-    schema = "token long, a long, b long"
-
-    def table(token: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(token), pa.array(a), pa.array(b)], names=["token", "a", "b"])
-
-    def local(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    starts = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]]))
+    length = np.repeat(np.diff(np.append(starts, len(run))), np.diff(np.append(starts, len(run))))
+    found = []
+    several = np.flatnonzero(length > 1)
+    for k in range(1, SHORT_RUN):
+        several = several[several + k < len(run)]
+        several = several[run[several] == run[several + k]]
+        if not len(several):
+            break
+        x, y = several, several + k
+        close = 100 * n[x] >= percent * n[y]
+        first = np.minimum(n[x] - at[x], n[y] - at[y]) >= _needed(n[x], n[y], percent)
+        wanted = close & np.where(length[x] > SHORT_RUN, k == 1, first)
+        found.append(np.stack([group[x][wanted], group[y][wanted]]))
+    pairs = np.concatenate(found, 1) if found else np.zeros((2, 0), np.int64)
+    return np.unique(np.sort(pairs[:, pairs[0] != pairs[1]], 0), axis=1)
+
+
+def prefix_links(signed: DataFrame, percent: int) -> DataFrame:
+    """Distinct (a, b) that connect all groups which may hold similar sets, through common n-grams of their prefixes."""
+
+    def one_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("prefix")
-            tokens = lists.flatten().to_numpy()
-            groups = np.repeat(batch.column("group").to_numpy(), lists.value_lengths().to_numpy())
-            first, a, b = _links_to_first(tokens, groups)
-            yield table(tokens[first], groups[first], groups[first])
-            pairs = np.unique(np.stack([a, b]), axis=1)
-            yield table(pairs[0] ^ pairs[1], *pairs)
-
-    def across(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
+            yield batch.take(pa.array(np.unique(batch.column("group").to_numpy(), return_index=True)[1]))
+
+    def link(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 4  # the last run, which may go on in the next batch
         for batch in batches:
-            token, a, b = (batch.column(c).to_numpy() for c in ("token", "a", "b"))
-            own = a == b
-            yield table(token[~own], a[~own], b[~own])
-            token, a = token[own], a[own]
-            if not len(token):
+            if not batch.num_rows:
                 continue
-            new = np.concatenate([[last is None or last[0] != token[0]], token[1:] != token[:-1]])
-            head = np.maximum.accumulate(np.where(new, np.arange(len(token)), -1))
-            head = np.where(head < 0, last[1] if last else 0, a[head])
-            last = (token[-1], head[-1])
-            other = head != a
-            yield table(token[other], head[other], a[other])
+            rows = [np.concatenate([h, batch.column(c).to_numpy().astype(np.int64)]) for h, c in zip(held, ("token", "n", "at", "group"))]
+            begin = int(np.argmax(rows[0] == rows[0][-1]))
+            # Of a long run only its end matters to what follows.
+            keep = max(begin, len(rows[0]) - SHORT_RUN - 1)
+            held = [r[keep:] for r in rows]
+            yield table(_run_links(*(r[: begin if keep == begin else len(r)] for r in rows), percent))
+        yield table(_run_links(*held, percent))
+
+    def table(pairs: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
-    rows = signed.where("n_shingles > 0").select("group", "prefix").mapInArrow(local, schema)
-    return rows.repartition("token").sortWithinPartitions("token").mapInArrow(across, schema).select("a", "b").distinct()
+    lists = signed.where("n_shingles > 0").select("group", F.col("n_shingles").cast("int").alias("n"), "prefix")
+    postings = lists.mapInArrow(one_each, lists.schema).select("group", "n", F.posexplode("prefix").alias("at", "token"))
+    return postings.repartition("token").sortWithinPartitions("token", "n").mapInArrow(link, "a long, b long").distinct()
 
 
 def similar_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> np.ndarray:
@@ -226,7 +241,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
         .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.min("group").alias("group")),
         "sets",
     )
-    links = stored(prefix_links(signed.where("doc_id is not null")), "prefix-links")
+    links = stored(prefix_links(signed.where("doc_id is not null"), percent), "prefix-links")
     groups = links.select(F.col("a").alias("v")).union(links.select(F.col("b").alias("v"))).distinct()
     both = links.union(links.select("b", "a"))
     family = connected_components(groups, both).select(F.col("ip").alias("group"), F.col("component").alias("found"))
