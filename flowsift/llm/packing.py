@@ -27,7 +27,7 @@ from flowsift.llm.text_arrays import portions
 CAPACITY = 2048
 GROUP = 4096
 SEPARATOR = 1
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 700_000
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -38,6 +38,8 @@ class WordEncoder:
 
     Such a tokenizer never joins text across white space, so a text's ids are
     those of its words in a row, and a word seen before needs no second look.
+    A comma or full stop after letters is a token of its own, and case is dropped,
+    so ``Word.`` needs no second look after ``word`` either.
     """
 
     def __init__(self, definition: bytes):
@@ -55,9 +57,16 @@ class WordEncoder:
         if len(self.known) > _CACHED_WORDS:
             self.known = {"": b""}
         known = self.known
-        new = list({w for words in split for w in words if w not in known})
+        plain = {}
+        for word in {w for words in split for w in words if w not in known}:
+            stem = word[:-1] if word[-1] in ".," and word[:-1].isalpha() else word
+            plain[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem
+        new = [w for w in {*plain.values(), ".", ","} if w not in known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = np.array(found.ids, "<u4").tobytes()
+        for word, stem in plain.items():
+            if word not in known:
+                known[word] = known[stem] + (known[word[-1]] if len(word) > len(stem) else b"")
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
