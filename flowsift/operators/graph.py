@@ -34,8 +34,6 @@ class _RoundStore:
         df.write.parquet(path)
         return self.spark.read.parquet(path)
 
-MAX_ROUNDS = 10_000
-
 
 def established_edges(flows: DataFrame) -> DataFrame:
     """Distinct undirected edges (both directions) between hosts of established flows."""
@@ -66,7 +64,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     edges = store.put(edges, "edges")
     labels = store.put(vertices.select(F.col("v"), F.col("v").alias("label")), "labels")
     frontier = labels
-    for _ in range(MAX_ROUNDS):
+    while True:
         by_edge = frontier.join(edges, frontier["v"] == edges["a"]).select(
             F.col("b").alias("v"), F.col("label").alias("offer")
         )
@@ -114,7 +112,7 @@ def earliest_infection(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     edges = store.put(edges, "edges")
     best = store.put(seeds.groupBy("ip").agg(F.min("infected_at").alias("infected_at")), "best")
     frontier = best
-    for _ in range(MAX_ROUNDS):
+    while True:
         offers = (
             frontier.join(edges, frontier["ip"] == edges["src"])
             .where(F.col("t") >= F.col("infected_at"))

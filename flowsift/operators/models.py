@@ -84,10 +84,13 @@ def fit_flow_classifier(train: DataFrame, seed: int = 7):
     assembler = VectorAssembler(
         inputCols=NUMERIC_FEATURES + [f"{c}_idx" for c in CATEGORICAL_FEATURES], outputCol="features"
     )
+    indexed = Pipeline(stages=[*indexers, target]).fit(train)
+    # A tree needs a bin for every value of a text feature, and one for values it has not seen.
+    values = max(len(stage.labels) for stage in indexed.stages[: len(indexers)])
     forest = RandomForestClassifier(
-        labelCol="target", featuresCol="features", numTrees=24, maxDepth=10, maxBins=64, seed=seed
+        labelCol="target", featuresCol="features", numTrees=24, maxDepth=10, maxBins=max(64, values + 1), seed=seed
     )
-    return Pipeline(stages=[*indexers, target, assembler, forest]).fit(train)
+    return Pipeline(stages=[*indexed.stages, assembler, forest]).fit(train)
 
 
 def predict_flow_classes(model, flows: DataFrame) -> DataFrame:

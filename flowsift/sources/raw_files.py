@@ -73,7 +73,7 @@ def scan_flows_csv(spark: SparkSession, paths: str | list[str], infer_schema: bo
     as empty text.  Damaged lines are better read with :func:`scan_capture_text`,
     because the CSV reader pads short rows and cuts long ones.
     """
-    reader = spark.read.option("header", "true").option("maxCharsPerColumn", 1_100_000)
+    reader = spark.read.option("header", "true")
     reader = reader.option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     if infer_schema:
         return reader.option("inferSchema", "true").csv(paths)
