@@ -22,12 +22,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsift.llm.bpe import byte_letters
 from flowsift.llm.text_arrays import portions
 
 CAPACITY = 2048
 GROUP = 4096
 SEPARATOR = 1
 _CACHED_WORDS = 700_000
+# Letters below this one are single characters in either case.
+_LATIN_END = "\u0130"
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -39,7 +42,9 @@ class WordEncoder:
     Such a tokenizer never joins text across white space, so a text's ids are
     those of its words in a row, and a word seen before needs no second look.
     A comma or full stop after letters is a token of its own, and case is dropped,
-    so ``Word.`` needs no second look after ``word`` either.
+    so ``Word.`` needs no second look after ``word`` either.  Plain Latin words skip
+    the tokenizer's text rules, which would leave them as they are, and go
+    straight to its merges, spelled in the vocabulary's letters for bytes.
     """
 
     def __init__(self, definition: bytes):
@@ -50,17 +55,23 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {"": b""}
+        letters = {b: c for c, b in byte_letters().items()}
+        self.spelling = {i: "".join(letters[b] for b in chr(i).encode()) for i in range(ord(_LATIN_END))}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text; a null text has none."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > _CACHED_WORDS:
             self.known = {"": b""}
-        known = self.known
+        known, merge = self.known, self.tokenizer.model.tokenize
         plain = {}
         for word in {w for words in split for w in words if w not in known}:
             stem = word[:-1] if word[-1] in ".," and word[:-1].isalpha() else word
-            plain[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem
+            if stem.isalpha() and max(stem) < _LATIN_END:
+                stem = stem.lower()
+                if stem not in known:
+                    known[stem] = np.array([t.id for t in merge(stem.translate(self.spelling))], "<u4").tobytes()
+            plain[word] = stem
         new = [w for w in {*plain.values(), ".", ","} if w not in known]
         for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[word] = np.array(found.ids, "<u4").tobytes()
