@@ -8,6 +8,8 @@ appended twice evenly over the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,12 +105,19 @@ def approx_daily_distinct_addresses(flows: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
-def address_hourly_activity(flows: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Per (ip, role, hour): rows where the address is the source or the destination."""
-    roles = address_roles(flows.select("SrcAddr", "DstAddr", "StartTime"), addresses)
+def address_hourly_activity(flows: DataFrame, addresses: Sequence[str]) -> DataFrame:
+    """Per (ip, role, hour): rows where the address is the source or the destination.
+
+    The scan skips flows without a listed address, so only theirs are split into ends.
+    """
+    ends = F.array(
+        F.struct(F.col("SrcAddr").alias("ip"), F.lit("src").alias("role")),
+        F.struct(F.col("DstAddr").alias("ip"), F.lit("dst").alias("role")),
+    )
     return (
-        roles.select("ip", "role", start_hour(F.col("StartTime")).alias("hour"))
-        .where(F.col("hour").isNotNull())
+        flows.where(F.col("SrcAddr").isin(*addresses) | F.col("DstAddr").isin(*addresses))
+        .select(F.inline(ends), start_hour(F.col("StartTime")).alias("hour"))
+        .where(F.col("ip").isin(*addresses) & F.col("hour").isNotNull())
         .groupBy("ip", "role", "hour")
         .agg(F.count(F.lit(1)).alias("n_flows"))
     )

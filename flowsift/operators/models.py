@@ -149,6 +149,12 @@ def host_profiles(flows: DataFrame, home: str | None = None, rsd: float = 0.02)
     return agg.withColumns({k: F.coalesce(v.cast("double"), F.lit(0.0)) for k, v in features.items()})
 
 
+def with_silent_hosts(profiles: DataFrame, flows: DataFrame, home: str) -> DataFrame:
+    """Adds the home hosts that only receive flows, with a profile of zeros."""
+    receivers = flows.where(F.col("DstAddr").startswith(home)).select(F.col("DstAddr").alias("ip")).distinct()
+    return profiles.unionByName(receivers.join(profiles, "ip", "left_anti"), allowMissingColumns=True).fillna(0)
+
+
 def cluster_hosts(profiles: DataFrame, k: int = 5, seed: int = 11) -> DataFrame:
     """K-means over standardised host profiles; adds ``cluster`` and ``distance``."""
     from pyspark.ml.clustering import KMeans

@@ -17,7 +17,7 @@ from flowsift.operators import archive_audit, reports
 from flowsift.plans.reference_sql import ARCHIVE_COLS, failed as _failed
 from flowsift.plans.reference_sql import start_time as _st
 from flowsift.schema import ARCHIVE_COLUMNS, FLOW_FIELDS, PAYLOAD_FIELDS
-from flowsift.session import payload_key, run_folder
+from flowsift.session import payload_key, run_folder, stored_once
 from flowsift.sinks import writers
 from flowsift.sources import stored
 from flowsift.sources.tables import flow_archive
@@ -30,7 +30,7 @@ DEFAULT_ADDRESSES = ("10.32.7.13", "10.32.0.2", "203.0.113.77")
 
 def calendar_histogram(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Archived flows per year, month, day and hour; written as one sorted headerless CSV."""
-    hist = reports.calendar_histogram(flow_archive(spark, tables_dir), by_year=True)
+    hist = stored_once(reports.calendar_histogram(flow_archive(spark, tables_dir), by_year=True), "histogram")
     out = out_dir or run_folder(spark, "calendar-histogram")
     writers.export_single_file(hist, out, ["year", "month", "day", "hour"])
     return hist
@@ -38,7 +38,7 @@ def calendar_histogram(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def calendar_histogram_merged_years(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The legacy four-column histogram (month, day, hour), years merged; one sorted CSV."""
-    hist = reports.calendar_histogram(flow_archive(spark, tables_dir), by_year=False)
+    hist = stored_once(reports.calendar_histogram(flow_archive(spark, tables_dir), by_year=False), "histogram")
     out = out_dir or run_folder(spark, "calendar-histogram-4col")
     writers.export_single_file(hist, out, ["month", "day", "hour"])
     return hist
@@ -86,8 +86,7 @@ def approx_daily_distinct_addresses(spark: SparkSession, tables_dir: str) -> Dat
 def address_hourly_activity(
     spark: SparkSession, tables_dir: str, addresses: Sequence[str] = DEFAULT_ADDRESSES
 ) -> DataFrame:
-    ips = spark.createDataFrame([(a,) for a in addresses], "ip string")
-    return archive_audit.address_hourly_activity(flow_archive(spark, tables_dir), ips)
+    return archive_audit.address_hourly_activity(flow_archive(spark, tables_dir), addresses)
 
 
 def select_flows_by_dst_ports(
@@ -137,7 +136,7 @@ def payload_encryption_roundtrip(
     The copy is written (not just planned) so that the stored ciphertext, with
     its random IV per value, is what gets decrypted.
     """
-    key = payload_key(spark, key)
+    key = payload_key(spark, key, lasting=out_dir is not None)
     out = out_dir or run_folder(spark, "encrypted-copy")
     writers.write_table(encrypt_payloads(flow_archive(spark, tables_dir).select(*ARCHIVE_COLUMNS), key), out)
     return decrypt_payloads(spark.read.parquet(out), key)

@@ -20,10 +20,11 @@ from flowsift.functions.times import file_day, file_hour, sensor_of
 from flowsift.operators import line_metrics, records
 from flowsift.operators.matching import match_address_table
 from flowsift.operators.watchlist import parse_watchlist
+from flowsift.plans.ingest import ingest_lines
 from flowsift.plans.reference_sql import HEADER, LINES_CTE, WATCH_CTE, decoded
 from flowsift.plans.reference_sql import file_hour as _fh
 from flowsift.plans.reference_sql import start_time as _st
-from flowsift.session import run_folder
+from flowsift.session import payload_key, run_folder, stored_once
 from flowsift.sinks import writers
 from flowsift.sources import tables
 from flowsift.sources.tables import capture_lines
@@ -34,17 +35,20 @@ def parse_flow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records.parse_flows(capture_lines(spark, tables_dir))
 
 
-def quarantine_invalid_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def quarantine_invalid_lines(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, key: str | None = None
+) -> DataFrame:
     """Rejected lines (blank, short, long) and usable lines with a bad time, with the reason.
 
-    The quarantine is written as a table (``quarantine/``) beside the usable
-    lines (``usable/``), which continue to the archive; the returned frame is
-    the quarantine table read back.
+    The quarantine is written as a table (``quarantine/``); usable lines
+    continue to the encrypted archive beside it (``archive/``).  The returned
+    frame is the quarantine table read back.
     """
+    key = payload_key(spark, key, lasting=out_dir is not None)
     out = out_dir or run_folder(spark, "quarantine")
     lines = capture_lines(spark, tables_dir)
     writers.write_table(records.quarantine(lines), f"{out}/quarantine")
-    writers.write_table(records.with_flow_date(records.decode_payloads(records.parse_flows(lines))), f"{out}/usable")
+    ingest_lines(spark, lines, f"{out}/archive", key)
     return spark.read.parquet(f"{out}/quarantine")
 
 
@@ -78,10 +82,9 @@ def smb_rdp_hourly_series(
 ) -> DataFrame:
     """Six hourly series (port x from/to/both) from one read, each written as one sorted file.
 
-    One write job covers all six series: a single scan of the lines, one
-    aggregation, then one file per (port, direction) folder, sorted by hour.
+    A single scan and one aggregation cover all six series, then one file per (port, direction) folder, sorted by hour.
     """
-    series = line_metrics.smb_rdp_hourly_series(capture_lines(spark, tables_dir), home, ports)
+    series = stored_once(line_metrics.smb_rdp_hourly_series(capture_lines(spark, tables_dir), home, ports), "series")
     out = out_dir or run_folder(spark, "smb-rdp-series")
     (
         series.repartition(F.col("port"), F.col("direction"))
@@ -139,7 +142,7 @@ def extract_port_lines(
         lines = lines.where(day >= F.lit(first_day))
     if end_day:
         lines = lines.where(day < F.lit(end_day))
-    hits = line_metrics.lines_by_dst_port(lines, ports)
+    hits = stored_once(line_metrics.lines_by_dst_port(lines, ports), "port-hits")
     out = out_dir or run_folder(spark, "port-lines")
     writers.export_lines(hits, out)
     return hits

@@ -10,8 +10,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.functions.times import start_hour
+from flowsift.functions.times import file_hour, start_hour
 from flowsift.operators import line_metrics, models, records
+from flowsift.session import stored_once
 from flowsift.sources.tables import capture_lines, flow_archive
 
 HOME_PREFIX = "10."
@@ -35,7 +36,7 @@ def host_behavior_clusters(spark: SparkSession, tables_dir: str, k: int = 5) ->
     Returns each host's profile, its cluster, its distance to the cluster
     centre and the cluster's size.
     """
-    profiles = models.host_profiles(flow_archive(spark, tables_dir))
+    profiles = stored_once(models.host_profiles(flow_archive(spark, tables_dir)), "host-profiles")
     clustered = models.cluster_hosts(profiles, k=k)
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
     return clustered.join(sizes, "cluster").select(
@@ -65,7 +66,8 @@ def hourly_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: flo
     The baseline of each (port, direction) series is the mean and standard
     deviation of its hourly count over every hour of the archive's span
     (hours without flows count as zero).  Each hour of the capture lines'
-    series gets a z-score; ``is_anomaly`` marks |z| above ``threshold``.
+    series gets a z-score, and so does an hour that has a capture file but no
+    flows of a series; ``is_anomaly`` marks |z| above ``threshold``.
     """
     hist = archive_hourly_series(flow_archive(spark, tables_dir))
     span = hist.agg(
@@ -84,7 +86,13 @@ def hourly_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: flo
             .alias("baseline_std"),
         )
     )
-    current = line_metrics.smb_rdp_hourly_series(capture_lines(spark, tables_dir))
+    lines = capture_lines(spark, tables_dir)
+    series = F.array(*[F.struct(F.lit(p).alias("port"), F.lit(d).alias("direction"))
+                       for p in line_metrics.SMB_RDP_PORTS for d in ("from", "to", "both")])
+    hours = lines.select(file_hour(F.col("source_file")).alias("hour")).distinct().where(F.col("hour").isNotNull())
+    silence = hours.select(F.inline(series), "hour", F.lit(0).cast("long").alias("n_flows"))
+    counted = line_metrics.smb_rdp_hourly_series(lines).unionByName(silence)
+    current = counted.groupBy("port", "direction", "hour").agg(F.sum("n_flows").alias("n_flows"))
     z = (F.col("n_flows") - F.col("baseline_mean")) / F.greatest(F.col("baseline_std"), F.lit(1.0))
     return (
         current.join(F.broadcast(baseline), ["port", "direction"], "left")
@@ -94,6 +102,11 @@ def hourly_volume_anomalies(spark: SparkSession, tables_dir: str, threshold: flo
     )
 
 
+def home_profiles(flows: DataFrame, home: str) -> DataFrame:
+    """Profiles of all home hosts, those that only receive flows included."""
+    return stored_once(models.with_silent_hosts(models.host_profiles(flows, home), flows, home), "home-profiles")
+
+
 def infected_host_detection(spark: SparkSession, tables_dir: str, home: str = HOME_PREFIX) -> DataFrame:
     """Score every home host of the capture lines for infected behaviour.
 
@@ -109,10 +122,10 @@ def infected_host_detection(spark: SparkSession, tables_dir: str, home: str = HO
         .agg(F.max(F.coalesce(F.col("Label").startswith("flow=from-infected"), F.lit(False)).cast("double"))
              .alias("is_infected_label"))
     )
-    train = models.host_profiles(archive, home).join(truth, "ip")
+    train = home_profiles(archive, home).join(truth, "ip", "left").fillna(0.0, ["is_infected_label"])
     model = models.fit_host_scorer(train)
     lines = records.parse_flows(capture_lines(spark, tables_dir))
-    scored = model.transform(models.host_profiles(lines, home))
+    scored = model.transform(home_profiles(lines, home))
     return scored.select(
         "ip",
         "n_flows",

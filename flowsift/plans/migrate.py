@@ -13,7 +13,7 @@ def migrate_legacy_archive(spark: SparkSession, legacy_root: str, archive_root:
 
     The legacy layout is read with an explicit schema, so its keys stay text
     and are parsed as dates (the default partition becomes a NULL day); the
-    rows are written partitioned by ``flow_date`` and returned as read back.
+    rows are written partitioned by ``flow_date``.  Returns the archive.
     """
-    writers.write_archive(stored.scan_legacy_archive(spark, legacy_root), archive_root)
+    writers.write_archive(stored.scan_legacy_archive(spark, legacy_root), archive_root, "legacy")
     return stored.scan_archive(spark, archive_root)

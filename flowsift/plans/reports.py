@@ -13,7 +13,7 @@ from flowsift.operators import reports
 from flowsift.plans.reference_sql import established as _est
 from flowsift.plans.reference_sql import failed as _failed
 from flowsift.plans.reference_sql import start_time as _st
-from flowsift.session import run_folder
+from flowsift.session import run_folder, stored_once
 from flowsift.sinks import writers
 from flowsift.sources.tables import flow_archive
 
@@ -21,7 +21,7 @@ from flowsift.sources.tables import flow_archive
 def run_report(
     spark: SparkSession, tables_dir: str, name: str, home: str = reports.HOME_PREFIX, out_dir: str | None = None
 ) -> DataFrame:
-    result = reports.connection_report(flow_archive(spark, tables_dir), reports.REPORTS[name], home)
+    result = stored_once(reports.connection_report(flow_archive(spark, tables_dir), reports.REPORTS[name], home), "report")
     out = out_dir or run_folder(spark, f"report-{name.replace('_', '-')}")
     writers.export_single_file(result, out, ["year", "month", "day", "hour"])
     return result

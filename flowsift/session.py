@@ -2,9 +2,9 @@
 
 Jobs that write intermediate or output tables put them under the shared folder
 the cluster names in ``spark.checkpoint.dir``, one fresh sub-folder per run, so
-no job ever depends on a machine-local temporary folder.  Only when the
-setting is absent (a laptop or a test) does :func:`ensure_checkpoint_dir` pick
-a local folder.
+no job ever depends on a machine-local temporary folder.  Only a local session
+(a laptop or a test) may go without the setting; :func:`ensure_checkpoint_dir`
+then picks a local folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings every job in this package expects.
 RECOMMENDED_CONF = {
@@ -28,6 +28,8 @@ RECOMMENDED_CONF = {
 
 # Conf entry a deployment may set to supply the payload key.
 PAYLOAD_KEY_CONF = "spark.flowsift.payload.secret"
+# Conf entry naming the stored watchlist that additions go to and searches read.
+WATCHLIST_CONF = "spark.flowsift.watchlist.table"
 
 
 def build_session(master: str | None = None, app_name: str = "flowsift", extra: dict | None = None) -> SparkSession:
@@ -49,9 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, choosing a local one only if none is set."""
+    """The shared checkpoint folder; a local session that names none gets a local one."""
     root = checkpoint_root(spark)
     if not root:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         root = tempfile.mkdtemp(prefix="flowsift-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -68,18 +72,23 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def payload_key(spark: SparkSession, key: str | None = None) -> str:
+def stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written to a run folder and read back, for results that are used more than once."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def payload_key(spark: SparkSession, key: str | None = None, lasting: bool = False) -> str:
     """The AES key for payloads: the caller's, else the deployment's, else a fresh one.
 
-    A fresh key is 32 hex characters (AES-256).  It is only suitable for runs
-    whose stored copy is not meant to be read back later.
+    A fresh key is 32 hex characters (AES-256) that nobody keeps, so an output
+    meant to last (``lasting``) is refused without a key.
     """
-    if key:
-        return key
-    conf_key = spark.conf.get(PAYLOAD_KEY_CONF, None)
-    if conf_key:
-        return conf_key
-    return uuid.uuid4().hex
+    key = key or spark.conf.get(PAYLOAD_KEY_CONF, None)
+    if not key and lasting:
+        raise ValueError(f"payloads stored for later need a key: pass one or set {PAYLOAD_KEY_CONF}")
+    return key or uuid.uuid4().hex
 
 
 _shipped: set[str] = set()

@@ -1,5 +1,8 @@
 """Writers for the archive, staging, quarantine and exports.
 
+Every job that stores flows writes them as one named load, under
+``flow_date=D/load=L``, so all writers can share an archive.
+
 Partitioned writes add no shuffle: each write task sorts its rows by the
 partition column and writes one file per partition value it holds.  Capture
 input arrives by hour, so a task's rows span one or two days and the file
@@ -11,6 +14,7 @@ escaped by doubling, and empty text stays distinguishable from NULL.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -36,46 +40,38 @@ VERBATIM_CSV = {
 VERBATIM_CSV_READ = {**VERBATIM_CSV, "emptyValue": "", "nullValue": "\u0001"}
 
 
-def write_archive(flows: DataFrame, root: str, mode: str = "append") -> None:
-    """Append flows to the archive partitioned by ``flow_date``."""
-    (
-        flows.select(*ARCHIVE_COLUMNS)
-        .write.mode(mode)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("flow_date")
-        .parquet(root)
-    )
+def _load_rows(flows: DataFrame, load: str) -> DataFrame:
+    source = F.col("source_file") if "source_file" in flows.columns else F.lit(None).cast("string")
+    return flows.select(*ARCHIVE_COLUMNS, source.alias("source_file"), F.lit(load).alias("load"))
 
 
-def write_archive_by_file(flows: DataFrame, root: str) -> None:
-    """Write archive rows as ``flow_date=D/ingest_file=F`` partitions, idempotently.
+def write_archive(flows: DataFrame, root: str, load: str) -> None:
+    """Store flows in the archive as the load named ``load``.
 
-    ``flows`` carries the archive columns and ``source_file``.  Dynamic
-    partition overwrite replaces only the partitions written, and every
-    partition belongs to one capture file, so ingesting a file again (a
-    rerun after a stop, over any range) replaces that file's rows instead of
-    adding them twice; other files and days stay.  Readers that select the
-    archive columns ignore the extra level and still prune on ``flow_date``.
+    The same load written again replaces itself, so a run that stopped halfway
+    can be repeated; other loads stay.  Rows keep their capture file where
+    ``flows`` has a ``source_file``.
     """
     (
-        flows.select(*ARCHIVE_COLUMNS, F.col("source_file").alias("ingest_file"))
+        _load_rows(flows, load)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("flow_date", "ingest_file")
+        .partitionBy("flow_date", "load")
         .parquet(root)
     )
 
 
-def replace_archive_days(flows: DataFrame, root: str) -> None:
-    """Overwrite only the day partitions present in ``flows`` (dynamic overwrite)."""
+def replace_archive_day(flows: DataFrame, root: str, day: dt.date, load: str) -> None:
+    """Make ``flows`` the only rows of one archive day, whatever loads it held; no flows leave it empty."""
     (
-        flows.select(*ARCHIVE_COLUMNS)
+        _load_rows(flows, load)
+        .drop("flow_date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("flow_date")
-        .parquet(root)
+        .partitionBy("load")
+        .parquet(f"{root}/flow_date={day.isoformat()}")
     )
 
 
@@ -95,11 +91,12 @@ def write_legacy_archive(flows: DataFrame, root: str, mode: str = "append") -> N
     flows.write.mode(mode).partitionBy("_yyyymd").parquet(root)
 
 
-def write_staged(flows: DataFrame, root: str, mode: str = "append") -> None:
-    """One staged dataset per capture file: partitioned by ``source_file``."""
+def write_staged(flows: DataFrame, root: str) -> None:
+    """One staged dataset per capture file; a file staged again replaces its own."""
     (
         flows
-        .write.mode(mode)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("source_file")
         .parquet(root)
@@ -138,12 +135,8 @@ def export_lines(df: DataFrame, path: str, column: str = "line") -> None:
 
 
 def export_single_file(df: DataFrame, path: str, order_by: Sequence[str], header: bool = False) -> None:
-    """A small (already aggregated) result as one sorted CSV file.
-
-    The sort is distributed (range partitioning); ``coalesce(1)`` then
-    concatenates the sorted ranges in order into the single writer.
-    """
-    df.orderBy(*order_by).coalesce(1).write.options(**VERBATIM_CSV).option("header", str(header).lower()).csv(path)
+    """A small (already aggregated) result as one sorted CSV file."""
+    df.repartition(1).sortWithinPartitions(*order_by).write.options(**VERBATIM_CSV).option("header", str(header).lower()).csv(path)
 
 
 def export_joined_lines(df: DataFrame, path: str) -> None:

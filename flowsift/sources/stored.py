@@ -33,6 +33,12 @@ def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(root).select(*ARCHIVE_COLUMNS)
 
 
+def scan_loads(spark: SparkSession, root: str) -> DataFrame:
+    """The archive with each row's capture file (``source_file``, NULL if unknown) and ``load``."""
+    schema = StructType([*ARCHIVE_SCHEMA.fields, StructField("source_file", StringType()), StructField("load", StringType())])
+    return spark.read.schema(schema).parquet(root).select(*schema.names)
+
+
 def scan_staged(spark: SparkSession, root: str) -> DataFrame:
     """All staged datasets as one table (``source_file`` from the folder name)."""
     return spark.read.schema(STAGED_SCHEMA).parquet(root)

@@ -69,24 +69,6 @@ def test_replace_days_refuses_stray_rows(spark, tables_dir):
     assert rows_of_spark(twice) == rows_of_spark(batch.select(*ARCHIVE_COLUMNS))
 
 
-def test_rerun_after_stop_before_ledger_commit(spark, tables_dir):
-    from flowsift.plans.archive import encrypt_payloads
-    from flowsift.sinks import writers
-
-    root = tempfile.mkdtemp(prefix="archive-")
-    first, last = "2026.02.20.00", "2026.02.20.11"
-    lines = ingest.lines_in_hours(capture_lines(spark, tables_dir), first, last)
-    # The archive commit of a run that stopped before writing its ledger entries.
-    writers.write_archive_by_file(encrypt_payloads(ingest.clear_rows(lines, keep_file=True), KEY), root)
-    got = ingest.ingest_hourly_flows(spark, tables_dir, first, last, key=KEY, archive_root=root)
-    assert rows_of_spark(got) == rows_of_spark(_expected(spark, tables_dir, first, last))
-    # A rerun over a wider range after the same kind of stop still adds each file once.
-    wider = ingest.lines_in_hours(capture_lines(spark, tables_dir), first, "2026.02.21.05")
-    writers.write_archive_by_file(encrypt_payloads(ingest.clear_rows(wider, keep_file=True), KEY), root)
-    got = ingest.ingest_hourly_flows(spark, tables_dir, first, "2026.02.21.05", key=KEY, archive_root=root)
-    assert rows_of_spark(got) == rows_of_spark(_expected(spark, tables_dir, first, "2026.02.21.05"))
-
-
 def test_empty_export_writes_no_parts(spark):
     from flowsift.sinks import writers
 
