@@ -10,7 +10,6 @@ text is scored by a logistic regression over its words and their beginnings.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
