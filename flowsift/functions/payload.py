@@ -45,3 +45,8 @@ def encrypt_payload(value: Column, key: Column) -> Column:
 def decrypt_payload(value: Column, key: Column) -> Column:
     """Reverse :func:`encrypt_payload`.  A wrong key fails the job (GCM tag check)."""
     return F.aes_decrypt(F.unbase64(value), key, F.lit("GCM")).cast("string")
+
+
+def try_decrypt_payload(value: Column, key: Column) -> Column:
+    """As :func:`decrypt_payload`, but NULL where ``key`` is not the value's key."""
+    return F.try_aes_decrypt(F.unbase64(value), key, F.lit("GCM")).cast("string")

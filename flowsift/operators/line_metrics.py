@@ -142,8 +142,8 @@ def contact_counts_per_source(lines: DataFrame, prefix: str = MONITORED_PREFIX)
 
 
 def lines_by_dst_port(lines: DataFrame, ports: Sequence[str] = SMB_RDP_PORTS) -> DataFrame:
-    """Lines (minus the trailing CR) whose field 7 is one of ``ports``."""
+    """Lines (minus the trailing CR) whose field 7 is one of ``ports``; other columns stay as they are."""
     df = with_fields(lines)
     return df.where((F.col("n_fields") >= 8) & field(F.col("parts"), 7).isin(*ports)).select(
-        "source_file", "line_no", F.col("clean").alias("line")
+        *[c for c in lines.columns if c != "line"], F.col("clean").alias("line")
     )

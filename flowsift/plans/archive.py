@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from flowsift.functions.payload import decrypt_payload, encrypt_payload
 from flowsift.functions.times import parse_start_second
-from flowsift.operators import archive_audit, reports
+from flowsift.operators import archive_audit, periodicity, reports
+from flowsift.operators.line_metrics import HOME_PREFIX
 from flowsift.plans.reference_sql import ARCHIVE_COLS, failed as _failed
 from flowsift.plans.reference_sql import start_time as _st
 from flowsift.schema import ARCHIVE_COLUMNS, FLOW_FIELDS, PAYLOAD_FIELDS
@@ -89,6 +90,12 @@ def address_hourly_activity(
     return archive_audit.address_hourly_activity(flow_archive(spark, tables_dir), addresses)
 
 
+def periodic_contact_profile(spark: SparkSession, tables_dir: str, home: str = HOME_PREFIX) -> DataFrame:
+    """How regularly each home host contacts each outside service: quartiles of the gaps, in microseconds."""
+    times = periodicity.contact_times(flow_archive(spark, tables_dir), home)
+    return periodicity.gap_quartiles(periodicity.contact_gaps(times))
+
+
 def select_flows_by_dst_ports(
     spark: SparkSession, tables_dir: str, ports: Sequence[str] = SMB_RDP_PORTS
 ) -> DataFrame:
@@ -226,3 +233,15 @@ FROM t
 ENCRYPTION_ROUNDTRIP_SQL = f"""
 SELECT {ARCHIVE_COLS} FROM flow_archive
 """
+
+PERIODIC_CONTACTS_SQL = f"""
+WITH t AS (SELECT DISTINCT SrcAddr AS src_addr, DstAddr AS dst_addr, Proto AS proto, coalesce(Dport, '') AS dport,
+                  epoch_us({_st('StartTime')}) AS us
+           FROM flow_archive WHERE starts_with(SrcAddr, '10.') AND NOT starts_with(DstAddr, '10.')),
+g AS (SELECT *, us - lag(us) OVER (PARTITION BY src_addr, dst_addr, proto, dport ORDER BY us) AS gap FROM t WHERE us IS NOT NULL),
+r AS (SELECT *, row_number() OVER w AS k, count(*) OVER (PARTITION BY src_addr, dst_addr, proto, dport) AS n
+      FROM g WHERE gap IS NOT NULL WINDOW w AS (PARTITION BY src_addr, dst_addr, proto, dport ORDER BY gap))
+SELECT src_addr, dst_addr, proto, dport, count(*) AS n_gaps, min(gap) FILTER (WHERE 4 * k >= n) AS gap_p25,
+       min(gap) FILTER (WHERE 4 * k >= 2 * n) AS gap_p50, min(gap) FILTER (WHERE 4 * k >= 3 * n) AS gap_p75
+FROM r GROUP BY src_addr, dst_addr, proto, dport
+"""

@@ -26,7 +26,7 @@ from flowsift.plans.reference_sql import file_hour as _fh
 from flowsift.plans.reference_sql import start_time as _st
 from flowsift.session import payload_key, run_folder, stored_once
 from flowsift.sinks import writers
-from flowsift.sources import tables
+from flowsift.sources import raw_files, tables
 from flowsift.sources.tables import capture_lines
 
 
@@ -85,14 +85,43 @@ def smb_rdp_hourly_series(
     A single scan and one aggregation cover all six series, then one file per (port, direction) folder, sorted by hour.
     """
     series = stored_once(line_metrics.smb_rdp_hourly_series(capture_lines(spark, tables_dir), home, ports), "series")
-    out = out_dir or run_folder(spark, "smb-rdp-series")
+    _export_series(series, out_dir or run_folder(spark, "smb-rdp-series"))
+    return series
+
+
+def _export_series(series: DataFrame, path: str) -> None:
+    """One CSV file per (port, direction), sorted by hour."""
     (
         series.repartition(F.col("port"), F.col("direction"))
         .sortWithinPartitions("port", "direction", "hour")
         .write.partitionBy("port", "direction")
         .options(**writers.VERBATIM_CSV)
-        .csv(out)
+        .csv(path)
     )
+
+
+def port_traffic_from_daily_files(
+    spark: SparkSession,
+    folder: str,
+    first_day: dt.date | None = None,
+    end_day: dt.date | None = None,
+    ports: Sequence[str] = line_metrics.SMB_RDP_PORTS,
+    home: str = line_metrics.HOME_PREFIX,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Copy the lines to the given ports out of raw daily files and count the copies per hour.
+
+    Reads ``<folder>/<yyyy.MM.dd>.binetflow`` for days in [first_day, end_day);
+    days without a file are absent and a reversed range is an error.  The
+    copies (``lines/``) are plain text without a trailing carriage return; the
+    series (``series/``) are one sorted file per port and direction.
+    """
+    out = out_dir or run_folder(spark, "port-traffic")
+    hits = line_metrics.lines_by_dst_port(raw_files.scan_daily_range(spark, folder, first_day, end_day), ports)
+    writers.export_lines(hits, f"{out}/lines")
+    copies = raw_files.scan_capture_text(spark, f"{out}/lines")
+    series = stored_once(line_metrics.smb_rdp_hourly_series(copies, home, ports), "series")
+    _export_series(series, f"{out}/series")
     return series
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.schema import ARCHIVE_COLUMNS
@@ -52,16 +52,43 @@ def write_archive(flows: DataFrame, root: str, load: str) -> None:
     can be repeated; other loads stay.  Rows keep their capture file where
     ``flows`` has a ``source_file``.
     """
+    replace_loads(_load_rows(flows, load), root)
+
+
+def replace_loads(rows: DataFrame, root: str) -> None:
+    """Store archive rows that name their ``load``; each day of a load that they hold is replaced."""
+    write_loads(rows, root, "dynamic")
+
+
+def write_loads(rows: DataFrame, root: str, overwrite: str = "static") -> None:
+    """Store archive rows that name their ``load`` as all that ``root`` holds (``static``)."""
     (
-        _load_rows(flows, load)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", overwrite)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("flow_date", "load")
         .parquet(root)
     )
 
 
+def _on_file_system(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` finished."""
+    fs, marker = _on_file_system(spark, f"{path}/_SUCCESS")
+    return fs.exists(marker)
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a working copy that the calling run wrote itself, its completion marker first."""
+    fs, marker = _on_file_system(spark, f"{path}/_SUCCESS")
+    fs.delete(marker, False)
+    fs.delete(marker.getParent(), True)
+
+
 def replace_archive_day(flows: DataFrame, root: str, day: dt.date, load: str) -> None:
     """Make ``flows`` the only rows of one archive day, whatever loads it held; no flows leave it empty."""
     (
@@ -109,9 +136,7 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 def make_folder(df: DataFrame, path: str) -> None:
     """Create an (empty) folder on whatever file system ``path`` names."""
-    spark = df.sparkSession
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, jpath = _on_file_system(df.sparkSession, path)
     if fs.exists(jpath):
         raise FileExistsError(path)
     fs.mkdirs(jpath)

@@ -11,12 +11,25 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsift.schema import FLOW_SCHEMA
 
 
+DAILY_FILE_PATTERN = r"^\d{4}\.\d{2}\.\d{2}\.binetflow$"
+
+
+def _source_file(path: Column) -> Column:
+    """``sensor/name`` of a capture file's full path."""
+    return F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
+
+
+def _read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Text lines ended by a line feed only, so carriage returns stay in the line."""
+    return spark.read.option("lineSep", "\n").text(paths)
+
+
 def scan_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Lines of one file, a list of files or a glob: ``source_file``, ``line``.
 
@@ -24,14 +37,15 @@ def scan_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     (``sensor/name``), matching the capture-line table.  Line numbers are
     not available from text files; jobs keyed by line use the table form.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    df = spark.read.text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("_path"))
-    name = F.regexp_extract(F.col("_path"), r"([^/]+/[^/]+)$", 1)
-    return df.select(name.alias("source_file"), "line")
+    return _read_lines(spark, paths).select(
+        _source_file(F.col("_metadata.file_path")).alias("source_file"), F.col("value").alias("line")
+    )
 
 
-def _hour_name(t: dt.datetime) -> str:
-    return t.strftime("%Y.%m.%d.%H") + ".binetflow"
+def capture_file_names(spark: SparkSession, root: str) -> DataFrame:
+    """``source_file`` of every hourly file below ``root``, from the folder listing (no file is read)."""
+    files = spark.read.format("binaryFile").load(f"{root}/*/*.binetflow")
+    return files.select(_source_file(F.col("path")).alias("source_file"))
 
 
 def scan_hourly_range(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -42,26 +56,22 @@ def scan_hourly_range(spark: SparkSession, root: str, start: dt.datetime, end: d
     """
     if start > end:
         raise ValueError(f"reversed hour range: {start} > {end}")
-    lo, hi = _hour_name(start), _hour_name(end)
-    df = spark.read.text(f"{root}/*/*.binetflow")
+    lo, hi = (t.strftime("%Y.%m.%d.%H") + ".binetflow" for t in (start, end))
     name = F.col("_metadata.file_name")
-    kept = df.where(name.between(lo, hi) & (F.length(name) == len(lo)))
-    return kept.select(
-        F.concat_ws("/", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+$", 1), name).alias(
-            "source_file"
-        ),
-        F.col("value").alias("line"),
-    )
+    kept = _read_lines(spark, f"{root}/*/*.binetflow").where(name.between(lo, hi) & (F.length(name) == len(lo)))
+    return kept.select(_source_file(F.col("_metadata.file_path")).alias("source_file"), F.col("value").alias("line"))
 
 
-def scan_daily_range(spark: SparkSession, root: str, first: dt.date, end: dt.date) -> DataFrame:
-    """Lines of the daily files from ``first`` (included) to ``end`` (excluded)."""
-    if first > end:
+def scan_daily_range(spark: SparkSession, root: str, first: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Lines of the daily files from ``first`` (included) to ``end`` (excluded); open where None."""
+    if first and end and first > end:
         raise ValueError(f"reversed day range: {first} > {end}")
-    lo, hi = first.strftime("%Y.%m.%d") + ".binetflow", end.strftime("%Y.%m.%d") + ".binetflow"
-    df = spark.read.text(f"{root}/*.binetflow")
     name = F.col("_metadata.file_name")
-    kept = df.where((name >= lo) & (name < hi) & (F.length(name) == len(lo)))
+    kept = _read_lines(spark, f"{root}/*.binetflow").where(name.rlike(DAILY_FILE_PATTERN))
+    if first:
+        kept = kept.where(name >= first.strftime("%Y.%m.%d"))
+    if end:
+        kept = kept.where(name < end.strftime("%Y.%m.%d"))
     return kept.select(name.alias("source_file"), F.col("value").alias("line"))
 
 

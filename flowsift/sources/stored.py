@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from flowsift.schema import (
     ARCHIVE_COLUMNS,
     ARCHIVE_SCHEMA,
     CALENDAR_ARCHIVE_SCHEMA,
     FLOW_FIELDS,
+    FLOW_SCHEMA,
     HISTOGRAM_SCHEMA,
     LEGACY_ARCHIVE_SCHEMA,
     LEGACY_DAY_KEY,
@@ -48,6 +49,13 @@ def scan_calendar_archive(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(CALENDAR_ARCHIVE_SCHEMA).parquet(root)
 
 
+def scan_calendar_days(spark: SparkSession, root: str) -> DataFrame:
+    """As :func:`scan_archive`, from the layout by year, month and day; filters on ``flow_date`` prune its folders."""
+    days = [StructField(c, IntegerType()) for c in ("year", "month", "day")]
+    df = spark.read.schema(StructType([*FLOW_SCHEMA.fields, *days])).parquet(root)
+    return df.select(*FLOW_FIELDS, F.make_date("year", "month", "day").alias("flow_date"))
+
+
 def scan_legacy_archive(spark: SparkSession, root: str) -> DataFrame:
     """Legacy layout under text day keys, with ``flow_date`` read from the key.
 

@@ -16,6 +16,7 @@ FILE_ARRIVALS = "file_arrivals"
 FLOW_ARCHIVE = "flow_archive"
 WATCHLIST_LINES = "watchlist_lines"
 SEARCH_REQUESTS = "search_requests"
+INGEST_RUNS = "ingest_runs"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -47,3 +48,8 @@ def watchlist_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, SEARCH_REQUESTS)
+
+
+def ingest_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest runs: ``run_id``, ``started_at``, ``sensor``, ``first_hour``, ``last_hour``."""
+    return read_table(spark, tables_dir, INGEST_RUNS)

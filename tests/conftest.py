@@ -16,7 +16,7 @@ import pytest
 
 from flowsift.session import build_session
 
-TABLES = ["flow_lines", "file_arrivals", "flow_archive", "watchlist_lines", "search_requests"]
+TABLES = ["flow_lines", "file_arrivals", "flow_archive", "watchlist_lines", "search_requests", "ingest_runs"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:
