@@ -33,7 +33,8 @@ def decode_payload(value: Column) -> Column:
     clean = F.regexp_replace(body, NOT_BASE64_CHARS, "")
     raw = F.when(F.length(clean) % 4 == 0, F.try_to_binary(clean, F.lit("base64")))
     text = F.regexp_replace(F.decode(raw, "ISO-8859-1"), NOT_PRINTABLE, ".")
-    return F.when(raw.isNull(), value).otherwise(F.concat(prefix, text))
+    # A body that does not decode makes the text NULL.  Testing ``raw`` for NULL would decode twice.
+    return F.coalesce(F.concat(prefix, text), value)
 
 
 def encrypt_payload(value: Column, key: Column) -> Column:
