@@ -2,15 +2,17 @@
 
 A disguised word is seen as the output of a noisy channel: letters were swapped
 for look-alikes, repeated, or set apart.  Its characters span a lattice of the
-letters they may stand for, and a Viterbi search finds the reading that is
-likeliest under a letter trigram model counted over all documents.  The restored
-text is scored by a logistic regression over its words and their beginnings.
+letters they may stand for and of the gaps between words, and a Viterbi search
+finds the reading that is likeliest under a model of five letters in a row,
+counted over all documents: with fewer, ``y o u i d i o t`` does not fall into
+its words.  The restored text is scored by a logistic regression over its words
+and their beginnings.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -29,12 +31,17 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
 SEPARATORS = " .-_~*"
-# Log-probabilities of the channel: a look-alike, a separator, a repeated letter.
-_SWAPPED, _SET_APART, _REPEATED = math.log(0.2), math.log(0.3), math.log(0.3)
+# Costs are negative log-probabilities in sixteenths, so that one byte holds each of the model's.
+_UNIT = 16
+# Costs of the channel: a look-alike, a separator (in a word or between words), a repeated letter, a look-alike that stands for itself.
+_SWAPPED, _SET_APART, _REPEATED, _PLAIN = (round(-_UNIT * math.log(p)) for p in (0.2, 0.3, 0.3, 0.01))
 _LONGEST = 40
 _SPACED = 4
 SYMBOLS = 28
-MODEL_SIZE = 22_016  # SYMBOLS ** 3, filled up to a multiple of 256
+_FOURS = SYMBOLS**4
+_FIVES_BITS = 20
+MODEL_SIZE = _FOURS + (1 << _FIVES_BITS)
+_PRIOR = 5  # how many sightings the estimate from one letter less counts for
 
 BUCKETS = 1 << 20
 _BEGINNINGS = (4, 6, 8)
@@ -51,38 +58,67 @@ _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 _SYMBOL[128:] = 27
 
 
-def letter_model(documents: DataFrame) -> np.ndarray:
-    """Log-probability of each letter after the two before it, from all texts; index [before, last, next]."""
-
-    def count(part: pa.RecordBatch) -> np.ndarray:
-        s = _SYMBOL[utf8(part.column("text"))[0]]
-        return np.bincount((s[:-2] * SYMBOLS + s[1:-1]) * SYMBOLS + s[2:], minlength=MODEL_SIZE)
+def _five_slots(fives: np.ndarray) -> np.ndarray:
+    """The counter of each run of five symbols; runs may share one."""
+    return _FOURS + (fives.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _FIVES_BITS)).astype(np.int64)
 
-    counts = corpus_counts(documents, count, MODEL_SIZE)[: SYMBOLS**3].reshape(SYMBOLS, SYMBOLS, SYMBOLS) + 0.1
-    return np.log(counts / counts.sum(2, keepdims=True))
 
+def letter_model(documents: DataFrame) -> np.ndarray:
+    """Cost of each symbol after the four before it, from all texts; the index has the five as digits, the oldest first."""
 
-def restore_word(word: str, model: list[list[list[float]]]) -> str:
-    """The likeliest reading of a disguised word, in lower case; a reading of no letters leaves it as it is."""
-    word = word.lower()
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    def count(part: pa.RecordBatch) -> np.ndarray:
+        data = utf8(part.column("text"))[0]
+        s = _SYMBOL[data[data & 0xC0 != 0x80]]
+        # A gap of any width is one symbol, and a letter counts twice in a row at most: more are a disguise, not a spelling.
+        more = np.append(False, s[1:] == s[:-1])[: len(s)]
+        s = s[~more | (s > 0) & ~np.append(False, more[:-1])[: len(s)]]
+        fours = ((s[:-3] * SYMBOLS + s[1:-2]) * SYMBOLS + s[2:-1]) * SYMBOLS + s[3:]
+        return np.bincount(np.concatenate([fours, _five_slots(fours[:-1] * SYMBOLS + s[4:])]), minlength=MODEL_SIZE)
+
+    counts = corpus_counts(documents, count, MODEL_SIZE)
+    fours = counts[:_FOURS]
+    chance = np.full((1, SYMBOLS), 1 / SYMBOLS)
+    for n in range(1, 5):
+        seen = fours.reshape(-1, SYMBOLS**n).sum(0).reshape(-1, SYMBOLS)
+        chance = (seen + _PRIOR * np.tile(chance, (len(seen) // len(chance), 1))) / (seen.sum(1, keepdims=True) + _PRIOR)
+    model = np.empty((SYMBOLS, *chance.shape), np.uint8)
+    for oldest, before in enumerate(fours.reshape(SYMBOLS, -1, 1)):
+        seen = counts[_five_slots(oldest * _FOURS + np.arange(_FOURS))].reshape(chance.shape)
+        likely = np.minimum(np.minimum(seen, before), fours.reshape(chance.shape)) + _PRIOR * chance
+        model[oldest] = np.minimum(255, np.rint(-_UNIT * np.log(likely / likely.sum(1, keepdims=True))))
+    return model.ravel()
+
+
+def restore_word(word: str, model: Sequence[int]) -> str:
+    """The likeliest reading of a disguised word or row of letters, in lower case; what parts two words in it stays."""
+    # By the last four symbols: the cost so far and the characters read, as (those before, the last).
+    best: dict[int, tuple[int, tuple | None]] = {0: (0, None)}
     last = ""
-    for c in word:
-        readings = [(x, _SWAPPED) for x in LOOKALIKES.get(c, "")]
+    for c in word.lower():
+        readings = [(x, ord(x) - 96, _SWAPPED) for x in LOOKALIKES.get(c, "")]
+        silent = _REPEATED if c == last else _SET_APART if c in SEPARATORS else None if readings or c.isalpha() else _SWAPPED
         if c.isalpha():
-            readings.append((c, 0.0))
-        silent = _REPEATED if c == last else _SET_APART if c in SEPARATORS else None if readings else _SWAPPED
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in best.items():
-            for letter, cost in readings:
-                n = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                found = score + cost + model[a][b][n]
-                if (b, n) not in after or found > after[b, n][0]:
-                    after[b, n] = (found, text + letter)
-            if silent is not None and ((a, b) not in after or score + silent > after[a, b][0]):
-                after[a, b] = (score + silent, text)
+            readings.append((c, ord(c) - 96 if "a" <= c <= "z" else 27, 0))
+        else:
+            readings.append((c, 0, _PLAIN if readings else _SET_APART))
+        after: dict[int, tuple[int, tuple | None]] = {}
+        for state, (cost, text) in best.items():
+            for letter, n, extra in readings:
+                found, to = cost + extra, state
+                if n or state % SYMBOLS:  # else the gap goes on
+                    found += model[state * SYMBOLS + n]
+                    to = (state * SYMBOLS + n) % _FOURS
+                if to not in after or found < after[to][0]:
+                    after[to] = found, (text, letter)
+            if silent is not None and (state not in after or cost + silent < after[state][0]):
+                after[state] = cost + silent, text
         best, last = after, c
-    return max((score + model[a][b][0], text) for (a, b), (score, text) in best.items())[1] or word
+    _, text = min(((cost + (model[state * SYMBOLS] if state % SYMBOLS else 0), text) for state, (cost, text) in best.items()), key=lambda x: x[0])
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters)) or word
 
 
 def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
@@ -102,7 +138,7 @@ def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, in
     return sorted(spans)
 
 
-def restore_texts(part: pa.RecordBatch, model: list, known: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
+def restore_texts(part: pa.RecordBatch, model: Sequence[int], known: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and row offsets of the batch's texts with every disguised word restored."""
     data, offsets = utf8(part.column("text"))
     if len(data) < 3:
@@ -173,12 +209,12 @@ def fit_weights(sample: pd.DataFrame) -> np.ndarray:
 
 def _scored(rows: DataFrame, key: StructField, documents: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
     """``rows`` (key, text) as (key, score), under a model learned from ``documents`` and ``labels``."""
-    model = letter_model(documents).tolist()
+    model = documents.sparkSession.sparkContext.broadcast(letter_model(documents).tobytes())
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, bytes] = {}
         for part in portions(batches, "text"):
-            bucket, row = word_features(*restore_texts(part, model, known))
+            bucket, row = word_features(*restore_texts(part, model.value, known))
             found, times = np.unique(row * BUCKETS + bucket, return_counts=True)
             ends = np.searchsorted(found, np.arange(part.num_rows + 1) * BUCKETS)
             cut = lambda x: pa.array([x[a:b].astype("<i4").tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
@@ -191,7 +227,7 @@ def _scored(rows: DataFrame, key: StructField, documents: DataFrame, labels: Dat
         known: dict[bytes, bytes] = {}
         w = shared.value
         for part in portions(batches, "text"):
-            bucket, row = word_features(*restore_texts(part, model, known))
+            bucket, row = word_features(*restore_texts(part, model.value, known))
             told = w[bucket] > 0
             found, times = np.unique(row[told] * BUCKETS + bucket[told], return_counts=True)
             z = w[-1] + np.bincount(found // BUCKETS, w[found % BUCKETS] * np.log1p(times), part.num_rows)

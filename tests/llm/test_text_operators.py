@@ -238,6 +238,22 @@ def test_disguised_words_are_restored(spark):
         assert toxicity.restore_word(word, model) == "there"
 
 
+def _toxic(spark, made):
+    """Which of the made-up texts count as toxic, scored among labelled documents."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").withColumnRenamed("toxic", "label")
+    added = spark.createDataFrame([(-1 - k, text) for k, text in enumerate(made)], "doc_id long, text string")
+    got = {r.doc_id: r.predicted for r in toxicity.score_toxicity(documents.union(added), labels).where("doc_id < 0").collect()}
+    return [text for k, text in enumerate(made) if got[-1 - k]]
+
+
+def test_rows_of_letters_fall_into_words(spark):
+    # Made-up insults, set apart letter by letter, not at the start of their row.
+    made = ["text a s t u p i d i d i o t text", "y o u i d i o t a n d m o r o n", "a l o s e r a n d a c l o w n"]
+    assert _toxic(spark, [*made, "w e l l t h e n g o o d d a y"]) == made
+
+
 @pytest.mark.parametrize("learned", [True, False])
 def test_scorers_take_odd_and_empty_tables(spark, learned):
     odd = spark.createDataFrame(ODD, DOCUMENTS)
