@@ -35,8 +35,8 @@ SEPARATORS = " .-_~*"
 _UNIT = 16
 # Costs of the channel: a look-alike, a separator (in a word or between words), a repeated letter, a look-alike that stands for itself.
 _SWAPPED, _SET_APART, _REPEATED, _PLAIN = (round(-_UNIT * math.log(p)) for p in (0.2, 0.3, 0.3, 0.01))
-_LONGEST = 40
 _SPACED = 4
+_REMEMBERED = 40  # longer words are restored each time, to save memory
 SYMBOLS = 28
 _FOURS = SYMBOLS**4
 _FIVES_BITS = 20
@@ -50,8 +50,10 @@ _STEPS, _RATE, _PENALTY = 300, 0.3, 1e-4
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
-_NOISE = np.zeros(256, bool)
-_NOISE[list("".join({*LOOKALIKES, *SEPARATORS} - {" "}).encode())] = True
+_ALIKE = np.zeros(256, bool)
+_ALIKE[list("".join(LOOKALIKES).encode())] = True
+_APART = np.zeros(256, bool)
+_APART[list(SEPARATORS.strip().encode())] = True
 # a-z are 1 to 26, bytes of other letters 27, all else 0.
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
@@ -122,19 +124,22 @@ def restore_word(word: str, model: Sequence[int]) -> str:
 
 
 def disguised_spans(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
-    """Words with a look-alike or separator before a letter or with a letter three times over, and rows of single letters."""
+    """Words of letters that also have a look-alike, a separator before a letter or a letter three times over, and rows of single letters."""
     starts, ends, rows = find_words(data, offsets)
-    letter = _LETTER[data]
-    odd = np.zeros(len(data) + 1, bool)
-    odd[:-2] |= _NOISE[data[:-1]] & letter[1:]
-    odd[:-3] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
-    hits = np.concatenate([[0], np.cumsum(odd)])
-    found = (hits[ends] > hits[starts]) & (ends - starts <= _LONGEST)
+    letter, alike, apart = _LETTER[data], _ALIKE[data], _APART[data]
+    odd = alike.copy()
+    odd[:-1] |= apart[:-1] & letter[1:]
+    odd[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
+    hits, letters = (np.concatenate([[0], np.cumsum(x)]) for x in (odd, letter))
+    found = (hits[ends] > hits[starts]) & (letters[ends] > letters[starts])
     spans = list(zip(starts[found].tolist(), ends[found].tolist()))
-    single = np.concatenate([[0], (ends - starts == 1) & (letter[starts] | _NOISE[data[starts]]), [0]]).astype(np.int8)
-    for a, b in zip(np.flatnonzero(np.diff(single) == 1), np.flatnonzero(np.diff(single) == -1)):
-        if b - a >= _SPACED and rows[a] == rows[b - 1] and b - a <= _LONGEST:
-            spans.append((int(starts[a]), int(ends[b - 1])))
+    single = (ends - starts == 1) & (letter | alike | apart)[starts]
+    # A row of letters ends with its text.
+    first = np.flatnonzero(single & ~np.append(False, single[:-1] & (rows[1:] == rows[:-1]))[: len(single)])
+    last = np.flatnonzero(single & ~np.append(single[1:] & (rows[1:] == rows[:-1]), False)[: len(single)])
+    for a, b in zip(first, last):
+        if b - a + 1 >= _SPACED and letters[ends[b]] > letters[starts[a]]:
+            spans.append((int(starts[a]), int(ends[b])))
     return sorted(spans)
 
 
@@ -149,13 +154,16 @@ def restore_texts(part: pa.RecordBatch, model: Sequence[int], known: dict[bytes,
         if start < at:
             continue
         word = raw[start:end]
-        if word not in known:
+        restored = known.get(word)
+        if restored is None:
+            restored = restore_word(word.decode("utf-8", "replace"), model).encode()
             if len(known) > 200_000:
                 known.clear()
-            known[word] = restore_word(word.decode("utf-8", "replace"), model).encode()
-        pieces += raw[at:start], known[word]
+            if len(word) <= _REMEMBERED:
+                known[word] = restored
+        pieces += raw[at:start], restored
         at = end
-        moved[np.searchsorted(offsets, start, "right")] += len(known[word]) - (end - start)
+        moved[np.searchsorted(offsets, start, "right")] += len(restored) - (end - start)
     return np.frombuffer(b"".join([*pieces, raw[at:]]), np.uint8), offsets + np.cumsum(moved)
 
 

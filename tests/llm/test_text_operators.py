@@ -254,6 +254,12 @@ def test_rows_of_letters_fall_into_words(spark):
     assert _toxic(spark, [*made, "w e l l t h e n g o o d d a y"]) == made
 
 
+def test_disguises_of_any_place_and_length_count(spark):
+    # Made-up insults: look-alikes at the end, letters repeated many times, a text spaced out throughout.
+    made = ["idio7 and l0s3r and m0r0n", "id107 5tup1d clow9 tra5h", "idi" + "o" * 90 + "t stu" + "p" * 70 + "id", " ".join("wellthenyouareanidiotandamoronandaloserandthatisall"), "idiot! stupid!"]
+    assert _toxic(spark, [*made, "well then! mp3 2nd covid19 page10 $5m"]) == made
+
+
 @pytest.mark.parametrize("learned", [True, False])
 def test_scorers_take_odd_and_empty_tables(spark, learned):
     odd = spark.createDataFrame(ODD, DOCUMENTS)
