@@ -44,6 +44,7 @@ MODEL_SIZE = _FOURS + (1 << _FIVES_BITS)
 _PRIOR = 5  # how many sightings the estimate from one letter less counts for
 
 BUCKETS = 1 << 20
+THRESHOLD = 0.3  # a text is toxic from this score on
 _BEGINNINGS = (4, 6, 8)
 _LEAST_DOCUMENTS = 3
 _STEPS, _RATE, _PENALTY = 300, 0.3, 1e-4
@@ -244,7 +245,7 @@ def _scored(rows: DataFrame, key: StructField, documents: DataFrame, labels: Dat
     return rows.mapInArrow(score, StructType([key, StructField("score", DoubleType())]))
 
 
-def score_toxicity(documents: DataFrame, labels: DataFrame, bound: int = SAMPLE, threshold: float = 0.3) -> DataFrame:
+def score_toxicity(documents: DataFrame, labels: DataFrame, bound: int = SAMPLE, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, score, predicted) of every document; ``predicted`` is 1 from a score of ``threshold`` on.
 
     Learns from at most ``bound`` labelled documents (doc_id, label; 1: toxic).
@@ -254,7 +255,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, bound: int = SAMPLE,
     return _scored(rows, rows.schema["doc_id"], documents, labels, bound).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def without_toxic(documents: DataFrame, labels: DataFrame, bound: int = SAMPLE, threshold: float = 0.5) -> DataFrame:
+def without_toxic(documents: DataFrame, labels: DataFrame, bound: int = SAMPLE, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``documents``, all columns, whose toxicity score is under ``threshold``."""
     rows = documents.select(F.struct(*(documents[c] for c in documents.columns)).alias("row"), F.col("text").cast("string").alias("text"))
     return _scored(rows, rows.schema["row"], documents, labels, bound).where(F.col("score") < threshold).select("row.*")

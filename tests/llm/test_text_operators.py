@@ -238,6 +238,14 @@ def test_disguised_words_are_restored(spark):
         assert toxicity.restore_word(word, model) == "there"
 
 
+def test_texts_that_count_as_toxic_are_dropped(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic").withColumnRenamed("toxic", "label")
+    clean = {r.doc_id for r in toxicity.score_toxicity(documents, labels).where("predicted = 0").collect()}
+    assert {r.doc_id for r in toxicity.without_toxic(documents, labels).select("doc_id").collect()} == clean
+
+
 def _toxic(spark, made):
     """Which of the made-up texts count as toxic, scored among labelled documents."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
@@ -301,7 +309,7 @@ def test_pipeline_keeps_clean_documents(spark):
         if name == "toxicity":
             known = [d for d in before if d in labels]
             assert sum(d in after for d in known if not labels[d].toxic) > 0.98 * sum(not labels[d].toxic for d in known)
-            assert sum(d in after for d in known if labels[d].toxic) < 0.2 * sum(labels[d].toxic for d in known)
+            assert sum(d in after for d in known if labels[d].toxic) < 0.12 * sum(labels[d].toxic for d in known)
         elif name == "near copies":
             linked = ngram_join.similar_documents(docs, 5, 80)
             assert after == {r[0] for r in linked.select("component_id").distinct().collect()}
