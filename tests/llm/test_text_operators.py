@@ -196,6 +196,18 @@ def test_pages(spark):
     assert got == {k: (t, len(t)) for k, t in expected.items()}
 
 
+def test_names_and_omitted_end_tags_cost_no_text():
+    def kept(page):
+        return [line for line, _, out in html_extract.text_lines(page) if not out]
+
+    assert kept("<article class='post has-sidebar'><p>Body</article>") == ["Body"]
+    assert kept("<div class='content no-comments'><p>Body of the page</div><div class='cookie-notice'>Accept</div>") == ["Body of the page"]
+    assert kept("<article><p class='ad'>Buy<p>Body<p>More</article><p>After") == ["Body", "More", "After"]
+    assert kept("<article><ul><li class='ad'>Buy<li>One</ul><div class='ad'>Buy</article><p>After") == ["One", "After"]
+    assert kept("<form id='search'><article><p>Body</article></form>") == ["Body"]
+    assert kept("<title>Name</title><form><p>All of the text<div class='ad'>Buy</div></form>") == ["All of the text"]
+
+
 def _learned(spark, name, query, folds, fold):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = {r.doc_id: r[name] for r in spark.read.parquet(f"{folder}/{'documents' if name == 'lang' else 'labels'}.parquet").select("doc_id", name).collect()}
