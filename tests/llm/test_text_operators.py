@@ -196,6 +196,15 @@ def test_pages(spark):
     assert got == {k: (t, len(t)) for k, t in expected.items()}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    site = "<div>Welcome to the site</div><p>{}</p><div>All rights reserved</div>"
+    story, news = "A story that is told under two addresses of one site", "Some other news of the day, told only once"
+    made = [(1, "http://a.example/a", site.format(story)), (2, "http://a.example/a?ref=x", site.format(story)), (3, "http://a.example/b", site.format(news)), (4, "http://a.example/c", site.format(story)), (5, "http://a.example/c?ref=x", site.format(story))]
+    made += [(6, "http://b.example/a", f"<p>{story}"), (7, "http://b.example/a?ref=x", f"<p>{story}")]
+    got = {r.page_id: r.text for r in html_extract.extract_pages(spark.createDataFrame(made, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {k: news if k == 3 else story for k in range(1, 8)}
+
+
 def test_names_and_omitted_end_tags_cost_no_text():
     def kept(page):
         return [line for line, _, out in html_extract.text_lines(page) if not out]
