@@ -11,9 +11,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.llm import bpe_text, chat_format, html_extract, language_id, ngram_join, packing, quality_model, quality_rules, toxicity, vector_search
+from flowsift.llm import (
+    bpe_text,
+    chat_format,
+    exact_dedup,
+    html_extract,
+    language_id,
+    ngram_join,
+    packing,
+    pivot_clustering,
+    quality_model,
+    quality_rules,
+    source_divergence,
+    toxicity,
+    vector_search,
+)
 from flowsift.llm.labelled import fold
-from flowsift.session import ship_package
+from flowsift.session import ship_package, stored_once
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -88,3 +102,26 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | No
     """Encode and decode every document; ids and decoded text as SHA-256."""
     coded = bpe_text.encode_and_decode(read_table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizers))
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding, with the inertia of its cluster and of all clusters."""
+    found, centroids = pivot_clustering.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    assigned = stored_once(found, "clustered-vectors")
+    names = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centroids)], "cluster int, components string")
+    # One row for each centroid.
+    inertia = assigned.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38, 0)")).alias("inertia")).join(names, "cluster")
+    total = assigned.agg(F.sum(F.col("distance").cast("decimal(38, 0)"))).first()[0]
+    per_cluster = inertia.select("cluster", F.col("inertia").cast("long").alias("cluster_inertia"), F.sha2("components", 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(per_cluster), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of equal texts that every document belongs to, and whether it stays."""
+    # Only Spark's own functions run here, so the package's code stays with the caller.
+    return exact_dedup.exact_copies(spark.read.parquet(f"{tables_dir}/documents.parquet"), hash_all=True)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the telling words of each."""
+    return source_divergence.source_divergence(read_table(spark, tables_dir, "documents"))
