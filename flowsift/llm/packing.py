@@ -14,10 +14,13 @@ memory does not depend on the number or length of documents.
 from __future__ import annotations
 
 import os
+import string
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +34,9 @@ SEPARATOR = 1
 _CACHED_WORDS = 700_000
 # Letters below this one are single characters in either case.
 _LATIN_END = "\u0130"
+_SIGNS = string.punctuation
+# Bytes of text that are encoded at once.
+_PORTION = 8 << 20
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -39,56 +45,85 @@ PACKED = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 class WordEncoder:
     """Ids of texts under a tokenizer that drops white space, one word at a time.
 
-    Such a tokenizer never joins text across white space, so a text's ids are
-    those of its words in a row, and a word seen before needs no second look.
-    A comma or full stop after letters is a token of its own, and case is dropped,
-    so ``Word.`` needs no second look after ``word`` either.  Plain Latin words skip
-    the tokenizer's text rules, which would leave them as they are, and go
-    straight to its merges, spelled in the vocabulary's letters for bytes.
+    Such a tokenizer never joins text across white space, so a text's ids are those
+    of its words in a row.  Words are numbered once; :attr:`ids` holds the ids of all of
+    them, word ``i`` from ``starts[i]`` on.
+
+    The tokenizer drops case and splits letters from signs.  So a plain Latin word needs
+    no second look after the same one in other case, and ASCII signs behind it are a token run of
+    their own.  Such words skip the tokenizer's text rules, which would leave them as they
+    are, and go straight to its merges, spelled in the vocabulary's letters for bytes.
     """
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, separator: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {"": b""}
         letters = {b: c for c, b in byte_letters().items()}
         self.spelling = {i: "".join(letters[b] for b in chr(i).encode()) for i in range(ord(_LATIN_END))}
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text; a null text has none."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        self.separator = separator
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with the separator as the only word, number 0."""
+        self.ids, self.starts = array("I", [self.separator]), array("q", [0, 1])
+        self.known: dict[str, int] = {}
+
+    def _add(self, word: str, ids: Iterable[int]) -> int:
+        number = self.known[word] = len(self.starts) - 1
+        self.ids.extend(ids)
+        self.starts.append(len(self.ids))
+        return number
+
+    def _number(self, word: str) -> int:
+        """The number of a word, encoded when it is new."""
+        stem = word.rstrip(_SIGNS)
+        if not stem.isalpha() or max(stem) >= _LATIN_END:
+            return self._add(word, self.tokenizer.encode(word, add_special_tokens=False).ids)
+        plain = stem.lower()
+        number = self.known.get(plain)
+        if number is None:
+            number = self._add(plain, [t.id for t in self.tokenizer.model.tokenize(plain.translate(self.spelling))])
+        if len(stem) == len(word):
+            return number
+        signs = word[len(stem):]
+        end = self.known.get(signs)
+        if end is None:
+            end = self._add(signs, self.tokenizer.encode(signs, add_special_tokens=False).ids)
+        return self._add(word, self._ids_of(number) + self._ids_of(end))
+
+    def _ids_of(self, number: int) -> array:
+        return self.ids[self.starts[number] : self.starts[number + 1]]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, each followed by the separator, and where each text begins (and the last ends)."""
         if len(self.known) > _CACHED_WORDS:
-            self.known = {"": b""}
-        known, merge = self.known, self.tokenizer.model.tokenize
-        plain = {}
-        for word in {w for words in split for w in words if w not in known}:
-            stem = word[:-1] if word[-1] in ".," and word[:-1].isalpha() else word
-            if stem.isalpha() and max(stem) < _LATIN_END:
-                stem = stem.lower()
-                if stem not in known:
-                    known[stem] = np.array([t.id for t in merge(stem.translate(self.spelling))], "<u4").tobytes()
-            plain[word] = stem
-        new = [w for w in {*plain.values(), ".", ","} if w not in known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        for word, stem in plain.items():
-            if word not in known:
-                known[word] = known[stem] + (known[word[-1]] if len(word) > len(stem) else b"")
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
-_encoders: dict[int, WordEncoder] = {}
-
-
-def _encoder(definition: bytes) -> WordEncoder:
+            self.forget()
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        known = self.known
+        numbers = np.array([n if (n := known.get(w)) is not None else self._number(w) for w in words.dictionary.to_pylist()], np.int64)
+        ends = np.cumsum(split.value_lengths().to_numpy())
+        word = np.insert(numbers[words.indices.to_numpy()], ends, 0)  # the separator is word 0
+        starts, ids = np.frombuffer(self.starts, np.int64), np.frombuffer(self.ids, np.uint32)
+        sizes = starts[word + 1] - starts[word]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        found = ids[np.repeat(starts[word] - bounds[:-1], sizes) + np.arange(bounds[-1])]
+        del starts, ids  # an array cannot grow while a view of it exists
+        return found, bounds[np.concatenate([[0], ends + np.arange(1, len(ends) + 1)])]
+
+
+_encoders: dict[tuple[int, int], WordEncoder] = {}
+
+
+def _encoder(definition: bytes, separator: int) -> WordEncoder:
     """The worker's encoder; later tasks in the same Python process find its words again."""
-    key = hash(definition)
+    key = hash(definition), separator
     if key not in _encoders:
-        _encoders[key] = WordEncoder(definition)
+        _encoders[key] = WordEncoder(definition, separator)
     return _encoders[key]
 
 
@@ -99,18 +134,19 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = CAPA
     """
     with open(tokenizer_file, "rb") as f:
         definition = f.read()
-    end = np.array([separator], "<u4").tobytes()
-    step = 4 * capacity
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition)
-        for part in portions(batches, "text"):
-            rows = []
-            for doc, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
-                ids += end
-                rows += [(doc, at // 4, min(step, len(ids) - at) // 4, len(ids) // 4, ids[at : at + step]) for at in range(0, len(ids), step)]
-            doc, start, length, total, ids = zip(*rows)
-            yield pa.record_batch([pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(total, pa.int64()), pa.array(ids, pa.binary())],
+        encoder = _encoder(definition, separator)
+        for part in portions(batches, "text", _PORTION):
+            ids, bounds = encoder.encode(part.column("text"))
+            total = np.diff(bounds)
+            pieces = -(-total // capacity)
+            row = np.repeat(np.arange(len(total)), pieces)
+            start = capacity * (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+            length = np.minimum(capacity, total[row] - start)
+            offsets = 4 * np.concatenate([[0], np.cumsum(length)])
+            held = pa.Array.from_buffers(pa.large_binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4", copy=False))])
+            yield pa.record_batch([part.column("doc_id").take(pa.array(row)), pa.array(start), pa.array(length), pa.array(total[row]), held.cast(pa.binary())],
                                   names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(cut, _PIECES)

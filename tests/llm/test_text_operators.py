@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -71,6 +72,17 @@ def test_packing_holds_every_token_once(documents):
         assert used == packing.CAPACITY or used & (used - 1) == 0 and used < packing.CAPACITY
 
 
+def test_word_ids_of_all_letters():
+    """Every letter, alone and after another, before signs and in contractions; some lower-case to two characters."""
+    with open(tokenizer("word_bpe_49k.json"), "rb") as f:
+        encoder = packing.WordEncoder(f.read(), packing.SEPARATOR)
+    letters = [c for c in map(chr, range(1, 0x30000)) if c.isalpha()]
+    texts = [f"{c}, a{c}. {c}b'{c} {c}## {c}'s" for c in letters] + ["CUMHURİYETİ, İ.", "it's 'll we'", "a\tb,\r\n,c", "<|endoftext|>,", ""]
+    ids, bounds = encoder.encode(pa.array([*texts, None]))
+    want = Tokenizer.from_file(tokenizer("word_bpe_49k.json")).encode_batch_fast([*texts, ""], add_special_tokens=False)
+    assert all(ids[bounds[i] : bounds[i + 1]].tolist() == [*w.ids, packing.SEPARATOR] for i, w in enumerate(want))
+
+
 def test_first_fit_decreasing_equals_a_plain_scan():
     sizes = np.random.default_rng(3).integers(1, 101, 300)
     bins, room = [], []
