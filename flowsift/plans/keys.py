@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsift.functions.payload import decrypt_payload, encrypt_payload, try_decrypt_payload
 from flowsift.plans.archive import decrypt_payloads
 from flowsift.schema import PAYLOAD_FIELDS
-from flowsift.sinks import writers
+from flowsift.sinks import loads, writers
 from flowsift.sources import stored
 
 # Working copy inside the archive; readers ignore names with a leading underscore.
@@ -26,10 +26,10 @@ def rotate_archive_key(spark: SparkSession, archive_root: str, old_key: str, new
     """
     copy = f"{archive_root}/{KEY_CHANGE}"
     if writers.is_complete(spark, copy):
-        writers.replace_loads(stored.scan_loads(spark, copy), archive_root)
+        writers.replace_loads(loads.read_parts(spark, copy), archive_root)
     old, new = F.lit(old_key), F.lit(new_key)
     anew = {c: encrypt_payload(F.coalesce(try_decrypt_payload(F.col(c), old), decrypt_payload(F.col(c), new)), new) for c in PAYLOAD_FIELDS}
-    writers.write_loads(stored.scan_loads(spark, archive_root).withColumns(anew), copy)
-    writers.replace_loads(stored.scan_loads(spark, copy), archive_root)
+    writers.write_loads(loads.read_parts(spark, archive_root).withColumns(anew), copy)
+    writers.replace_loads(loads.read_parts(spark, copy), archive_root)
     writers.remove_written(spark, copy)
     return decrypt_payloads(stored.scan_archive(spark, archive_root), new_key)

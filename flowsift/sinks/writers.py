@@ -1,7 +1,7 @@
 """Writers for the archive, staging, quarantine and exports.
 
-Every job that stores flows writes them as one named load, under
-``flow_date=D/load=L``, so all writers can share an archive.
+Every job that stores flows writes them as one named load (see
+:mod:`flowsift.sinks.loads`), so all writers can share an archive.
 
 Partitioned writes add no shuffle: each write task sorts its rows by the
 partition column and writes one file per partition value it holds.  Capture
@@ -14,15 +14,13 @@ escaped by doubling, and empty text stays distinguishable from NULL.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsift.schema import ARCHIVE_COLUMNS
-
-MAX_RECORDS_PER_FILE = 5_000_000
+from flowsift.sinks import loads
+from flowsift.sinks.loads import MAX_RECORDS_PER_FILE
 
 # CSV options that keep every value exactly as stored: NULL is an empty field,
 # empty text a quoted empty field, and whitespace is never trimmed.
@@ -40,23 +38,19 @@ VERBATIM_CSV = {
 VERBATIM_CSV_READ = {**VERBATIM_CSV, "emptyValue": "", "nullValue": "\u0001"}
 
 
-def _load_rows(flows: DataFrame, load: str) -> DataFrame:
-    source = F.col("source_file") if "source_file" in flows.columns else F.lit(None).cast("string")
-    return flows.select(*ARCHIVE_COLUMNS, source.alias("source_file"), F.lit(load).alias("load"))
-
-
 def write_archive(flows: DataFrame, root: str, load: str) -> None:
-    """Store flows in the archive as the load named ``load``.
+    """Store flows in the archive as the load named ``load``, in place of all that it held before.
 
-    The same load written again replaces itself, so a run that stopped halfway
-    can be repeated; other loads stay.  Rows keep their capture file where
-    ``flows`` has a ``source_file``.
+    Other loads stay, and readers see the old rows until all new ones are stored.
+    Rows keep their capture file where ``flows`` has a ``source_file``.
     """
-    replace_loads(_load_rows(flows, load), root)
+    version = loads.new_version(load)
+    loads.store(flows, root, version)
+    loads.replace(flows.sparkSession, root, version, F.col("load") == load)
 
 
 def replace_loads(rows: DataFrame, root: str) -> None:
-    """Store archive rows that name their ``load``; each day of a load that they hold is replaced."""
+    """Overwrite stored parts: ``rows`` name their ``load`` folder, and each day of it that they hold is replaced."""
     write_loads(rows, root, "dynamic")
 
 
@@ -89,19 +83,6 @@ def remove_written(spark: SparkSession, path: str) -> None:
     fs.delete(marker.getParent(), True)
 
 
-def replace_archive_day(flows: DataFrame, root: str, day: dt.date, load: str) -> None:
-    """Make ``flows`` the only rows of one archive day, whatever loads it held; no flows leave it empty."""
-    (
-        _load_rows(flows, load)
-        .drop("flow_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-        .partitionBy("load")
-        .parquet(f"{root}/flow_date={day.isoformat()}")
-    )
-
-
 def write_calendar_archive(flows: DataFrame, root: str, mode: str = "append") -> None:
     """Append to the legacy archive partitioned by year, month and day."""
     (

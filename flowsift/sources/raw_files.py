@@ -42,10 +42,10 @@ def scan_capture_text(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def capture_file_names(spark: SparkSession, root: str) -> DataFrame:
-    """``source_file`` of every hourly file below ``root``, from the folder listing (no file is read)."""
+def capture_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every hourly file below ``root``, from the folder listing: name, path, time of change and size (no file is read)."""
     files = spark.read.format("binaryFile").load(f"{root}/*/*.binetflow")
-    return files.select(_source_file(F.col("path")).alias("source_file"))
+    return files.select(_source_file(F.col("path")).alias("source_file"), "path", F.col("modificationTime").alias("modified_at"), F.col("length").alias("n_bytes"))
 
 
 def scan_hourly_range(spark: SparkSession, root: str, start: dt.datetime, end: dt.datetime) -> DataFrame:

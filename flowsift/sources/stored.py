@@ -23,6 +23,7 @@ from flowsift.schema import (
     LEGACY_HISTOGRAM_SCHEMA,
     STAGED_SCHEMA,
 )
+from flowsift.sinks import loads
 from flowsift.sinks.writers import VERBATIM_CSV_READ
 
 # Name Spark gives the partition of rows whose partition value is NULL.
@@ -31,13 +32,12 @@ DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def scan_archive(spark: SparkSession, root: str) -> DataFrame:
     """The day-partitioned archive; filters on ``flow_date`` prune day folders."""
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(root).select(*ARCHIVE_COLUMNS)
+    return loads.live_parts(spark, root).select(*ARCHIVE_COLUMNS)
 
 
 def scan_loads(spark: SparkSession, root: str) -> DataFrame:
     """The archive with each row's capture file (``source_file``, NULL if unknown) and ``load``."""
-    schema = StructType([*ARCHIVE_SCHEMA.fields, StructField("source_file", StringType()), StructField("load", StringType())])
-    return spark.read.schema(schema).parquet(root).select(*schema.names)
+    return loads.live_parts(spark, root).select(*ARCHIVE_COLUMNS, "source_file", "load")
 
 
 def scan_staged(spark: SparkSession, root: str) -> DataFrame:
