@@ -82,6 +82,13 @@ def live_parts(spark: SparkSession, root: str) -> DataFrame:
     return read_parts(spark, root).where(_is_live(log)).select(*ARCHIVE_COLUMNS, "source_file", own.alias("load"), F.col("load").alias("part"))
 
 
+def live_files(spark: SparkSession, root: str) -> DataFrame:
+    """(flow_date, part, file, n_bytes) of every data file that readers use."""
+    log = read_log(spark, root).toArrow()
+    rows = spark.read.schema(PART_SCHEMA).parquet(root).where(_is_live(log))
+    return rows.select("flow_date", F.col("load").alias("part"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("n_bytes")).distinct()
+
+
 def store(rows: DataFrame, root: str, version: str) -> None:
     """Write archive rows under a new version, unseen until it is committed."""
     columns = [F.col(c) if c in rows.columns else F.lit(None).cast("string").alias(c) for c in ("source_file", "origin")]
