@@ -145,6 +145,17 @@ def export_single_file(df: DataFrame, path: str, order_by: Sequence[str], header
     df.repartition(1).sortWithinPartitions(*order_by).write.options(**VERBATIM_CSV).option("header", str(header).lower()).csv(path)
 
 
+def write_reports(rows: DataFrame, path: str) -> None:
+    """One CSV file per ``report``, sorted by hour; a report written again replaces itself."""
+    (
+        rows.repartition("report").sortWithinPartitions("report", "hour")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("report")
+        .csv(path)
+    )
+
+
 def export_joined_lines(df: DataFrame, path: str) -> None:
     """Write rows as unquoted comma-joined text lines, NULL written as empty.
 
