@@ -229,6 +229,40 @@ def test_names_and_omitted_end_tags_cost_no_text():
     assert kept("<title>Name</title><form><p>All of the text<div class='ad'>Buy</div></form>") == ["All of the text"]
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<p title=it's>Body text</p><p>don't stop</p><p>End</p>", "Body text|don't stop|End"), ('<p class="x>Body text</p>', "Body text"), ("<p '>One</p><p \">Two</p>", "One|Two"),
+        ('<a href=/s?q="x>Link</a> and "more"', 'Link and "more"'), ('<p title = "a > b">One</p>', "One"), ("<p title='a \" b'>It's</p>", "It's"), ("<p data-class='ad'>Stays</p>", "Stays"),
+        *[(f"<p>All of the body<div class='{name}'>Buy</div>", "All of the body") for name in ("ad-slot", "ad_unit", "user-comments", "ads", "comments-container", "post_comment_2")],
+        *[(f"<p>Body<div class='{name}'>More</div>", "Body|More") for name in ("load", "has-ads", "advice", "post-body", "shared-history")],
+    ],
+)
+def test_stray_quotes_and_names(page, text):
+    assert "|".join(line for line, _, out in html_extract.text_lines(page) if not out) == text
+
+
+def test_alignment_is_a_longest_common_subsequence():
+    rng = np.random.default_rng(5)
+    for _ in range(400):
+        a, b = ([str(x) for x in rng.integers(0, rng.integers(1, 9), rng.integers(0, 14))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        shared = sorted(html_extract.shared_lines(a, b))
+        rest = iter(b)
+        assert len(shared) == best[-1][-1] and all(a[k] in rest for k in shared)
+
+
+def test_pages_with_articles_among_others(spark):
+    """Pages with an article are neighbours of those without, and need none themselves."""
+    plain = "<div>Welcome to the site</div><p>{}</p>"
+    made = [(1, "http://a.example/a", plain.format("First story")), (2, "http://a.example/b", "<div>Welcome to the site</div><article>Second</article>"), (3, "http://a.example/c", plain.format("Third story"))]
+    got = {r.page_id: r.text for r in html_extract.extract_pages(spark.createDataFrame(made, "page_id long, url string, html string").coalesce(1)).collect()}
+    assert got == {1: "First story", 2: "Second", 3: "Third story"}
+
+
 def _learned(spark, name, query, folds, fold):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = {r.doc_id: r[name] for r in spark.read.parquet(f"{folder}/{'documents' if name == 'lang' else 'labels'}.parquet").select("doc_id", name).collect()}
