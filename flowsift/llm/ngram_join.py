@@ -275,4 +275,4 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 def one_per_component(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents that stay when each group of near copies keeps the one of smallest doc_id; all columns are kept."""
     linked = similar_documents(documents, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return documents.join(linked, F.col("doc_id") == F.col("_copy"), "left_anti")
+    return documents.join(linked, documents["doc_id"] == linked["_copy"], "left_anti")

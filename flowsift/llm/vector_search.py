@@ -38,7 +38,7 @@ FOUND = "query_id long, vec_id long, score long"
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """(vec_id, dims, vector): ``floor(scale * x)`` of every component as little-endian doubles.
 
-    Rows without an id, without a vector or with a null or non-finite component are left out.
+    Rows without an id, with a null or empty vector or with a null or non-finite component are left out.
     """
 
     def quantise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +52,7 @@ def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
                     out.append(np.floor(scale * x).astype("<f8").tobytes())
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(dims, pa.int32()), pa.array(out, pa.binary())], names=["vec_id", "dims", "vector"])
 
-    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
+    usable = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0))
     return usable.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(quantise, "vec_id long, dims int, vector binary")
 
 

@@ -169,8 +169,8 @@ def test_top_products_equal_brute_force(spark):
     rng = np.random.default_rng(5)
     made = [(i, (rng.normal(size=8) * rng.choice([0.2, 1, 3])).round(3).tolist()) for i in range(700)]
     made += [(1000 + i, made[0][1]) for i in range(20)]  # ties
-    # Made-up odd rows: no vector, a null or non-finite component, another dimension, zeros, no id.
-    made += [(2000, None), (2001, [None] * 8), (2002, [math.nan] * 8), (2003, [math.inf] * 8), (2004, [1.0, 2.0]), (2050, [0.0] * 8), (None, [1.0] * 8)]
+    # Made-up odd rows: no vector, a null or non-finite component, another dimension, zeros, an empty one, no id.
+    made += [(2000, None), (2001, [None] * 8), (2002, [math.nan] * 8), (2003, [math.inf] * 8), (2004, [1.0, 2.0]), (2050, [0.0] * 8), (2100, []), (None, [1.0] * 8)]
     vectors = vector_search.integer_vectors(spark.createDataFrame(made, "vec_id long, embedding array<float>"))
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.top_products(vectors, vectors.where("vec_id % 50 = 0")).collect()}
     usable = {i: np.floor(256 * np.array(x, np.float32).astype(float)).astype(int) for i, x in made if i is not None and x and None not in x and np.isfinite(x).all()}
@@ -353,6 +353,12 @@ def test_scorers_take_odd_and_empty_tables(spark, learned):
         assert ngram_join.one_per_component(table).columns == table.columns
 
 
+def test_near_copies_go_whatever_the_columns_are_called(spark):
+    text = "one text of more than five words that is stored twice"
+    made = spark.createDataFrame([(1, text, 7), (2, text, 8), (3, "another text that nothing else is like at all", 9)], "doc_id long, text string, _copy long")
+    assert sorted(map(tuple, ngram_join.one_per_component(made).select("doc_id", "_copy").collect())) == [(1, 7), (3, 9)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(none, tokenizer("word_bpe_49k.json")).count() == 0
