@@ -192,15 +192,16 @@ def fit_weights(sample: pd.DataFrame) -> np.ndarray:
         weights[-1] = 5 if len(label) and label[0] == 1 else -5
         return weights
     buckets = [np.frombuffer(b, "<i4") for b in sample["buckets"]]
-    rows = np.repeat(np.arange(len(sample)), [len(b) for b in buckets])
-    bucket, value = np.concatenate(buckets), np.log1p(np.frombuffer(b"".join(sample["counts"]), "<i4"))
+    rows = np.repeat(np.arange(len(sample), dtype=np.int32), [len(b) for b in buckets])
+    bucket = np.concatenate(buckets)
     toxic = np.bincount(bucket, label[rows], BUCKETS)
     clean = np.bincount(bucket, 1 - label[rows], BUCKETS)
     # Words that toxic texts have clearly more often than others.
     telling = (toxic >= _LEAST_DOCUMENTS) & (toxic / label.sum() > 2 * clean / (1 - label).sum())
     keep = telling[bucket]
     names, bucket = np.unique(bucket[keep], return_inverse=True)
-    rows, value = rows[keep], value[keep]
+    # Few words are telling, so the others' counts are never expanded.
+    rows, value = rows[keep], np.log1p(np.frombuffer(b"".join(sample["counts"]), "<i4")[keep])
     w, bias = np.zeros(len(names)), math.log(label.mean() / (1 - label.mean()))
     speed_w, speed_b = np.full(len(names), 1e-8), 1e-8
     for _ in range(_STEPS):
