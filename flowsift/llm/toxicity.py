@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from flowsift.llm.counters import corpus_counts
-from flowsift.llm.labelled import SAMPLE, labelled_sample, sample_features
+from flowsift.llm.labelled import SAMPLE, labelled_sample
 from flowsift.llm.text_arrays import find_words, mix, portions, span_hashes, utf8
+from flowsift.session import stored_once
 
 # Letters that a character may stand for in a disguised word.
 LOOKALIKES = {
@@ -48,6 +49,7 @@ THRESHOLD = 0.3  # a text is toxic from this score on
 _BEGINNINGS = (4, 6, 8)
 _LEAST_DOCUMENTS = 3
 _STEPS, _RATE, _PENALTY = 300, 0.3, 1e-4
+_TASKS = 8
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
@@ -191,17 +193,11 @@ def fit_weights(sample: pd.DataFrame) -> np.ndarray:
     if len(set(label)) < 2:
         weights[-1] = 5 if len(label) and label[0] == 1 else -5
         return weights
-    buckets = [np.frombuffer(b, "<i4") for b in sample["buckets"]]
-    rows = np.repeat(np.arange(len(sample), dtype=np.int32), [len(b) for b in buckets])
-    bucket = np.concatenate(buckets)
-    toxic = np.bincount(bucket, label[rows], BUCKETS)
-    clean = np.bincount(bucket, 1 - label[rows], BUCKETS)
-    # Words that toxic texts have clearly more often than others.
-    telling = (toxic >= _LEAST_DOCUMENTS) & (toxic / label.sum() > 2 * clean / (1 - label).sum())
-    keep = telling[bucket]
-    names, bucket = np.unique(bucket[keep], return_inverse=True)
-    # Few words are telling, so the others' counts are never expanded.
-    rows, value = rows[keep], np.log1p(np.frombuffer(b"".join(sample["counts"]), "<i4")[keep])
+    some = sample[sample["buckets"].notna()]
+    none = np.zeros(0, np.int32)
+    rows = np.repeat(some.index.to_numpy(), [len(b) for b in some["buckets"]])
+    names, bucket = np.unique(np.concatenate([none, *some["buckets"]]), return_inverse=True)
+    value = np.log1p(np.concatenate([none, *some["counts"]]))
     w, bias = np.zeros(len(names)), math.log(label.mean() / (1 - label.mean()))
     speed_w, speed_b = np.full(len(names), 1e-8), 1e-8
     for _ in range(_STEPS):
@@ -217,6 +213,26 @@ def fit_weights(sample: pd.DataFrame) -> np.ndarray:
     return weights
 
 
+def telling_features(sample: DataFrame) -> pd.DataFrame:
+    """(label, buckets, counts) of every text of a sample, with only the buckets that can tell toxic texts.
+
+    These are the ones that toxic texts have clearly more often than others.  The
+    cluster finds them, so the caller never holds all words of the sample.
+    """
+    stored = stored_once(sample.withColumn("row", F.monotonically_increasing_id()), "toxicity-sample")
+    sizes = {r["label"]: r["count"] for r in stored.groupBy("label").count().collect()}
+    toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
+    words = stored.select("row", "label", F.explode(F.arrays_zip("buckets", "counts")).alias("word")).select("row", "label", "word.*")
+    telling = (
+        words.groupBy("buckets").agg(toxic.alias("toxic"), clean.alias("clean"))
+        .where((F.col("toxic") >= _LEAST_DOCUMENTS) & (F.col("toxic") * sizes.get(0, 0) > 2 * F.col("clean") * sizes.get(1, 0)))
+    )
+    kept = words.join(telling.select("buckets"), "buckets").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("buckets", "counts"))).alias("word"))
+    rows = stored.select("row", "doc_id", "label").join(kept, "row", "left")
+    found = rows.select("row", "doc_id", "label", F.col("word.buckets").alias("buckets"), F.col("word.counts").alias("counts")).toArrow().to_pandas()
+    return found.sort_values(["doc_id", "row"], ignore_index=True)
+
+
 def _scored(rows: DataFrame, key: StructField, documents: DataFrame, labels: DataFrame, bound: int) -> DataFrame:
     """``rows`` (key, text) as (key, score), under a model learned from ``documents`` and ``labels``."""
     model = documents.sparkSession.sparkContext.broadcast(letter_model(documents).tobytes())
@@ -227,10 +243,11 @@ def _scored(rows: DataFrame, key: StructField, documents: DataFrame, labels: Dat
             bucket, row = word_features(*restore_texts(part, model.value, known))
             found, times = np.unique(row * BUCKETS + bucket, return_counts=True)
             ends = np.searchsorted(found, np.arange(part.num_rows + 1) * BUCKETS)
-            cut = lambda x: pa.array([x[a:b].astype("<i4").tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())
+            cut = lambda x: pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(x, pa.int32()))
             yield pa.record_batch([part.column("doc_id"), part.column("label").cast(pa.int32()), cut(found % BUCKETS), cut(times)], names=["doc_id", "label", "buckets", "counts"])
 
-    weights = fit_weights(sample_features(labelled_sample(documents, labels, bound), features, "doc_id long, label int, buckets binary, counts binary"))
+    sample = labelled_sample(documents, labels, bound).repartition(_TASKS)
+    weights = fit_weights(telling_features(sample.mapInArrow(features, "doc_id long, label int, buckets array<int>, counts array<int>")))
     shared = documents.sparkSession.sparkContext.broadcast(weights)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
