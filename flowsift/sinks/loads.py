@@ -31,6 +31,13 @@ LOG = "_load_log"
 LOG_SCHEMA = "part string, part_day date, live boolean"
 MERGED = "merged"
 MAX_RECORDS_PER_FILE = 5_000_000
+# A Bloom filter of each address column, sized by its distinct addresses, lets a search skip
+# the row groups that cannot hold an address.  Sorting by one end would not help the other.
+ADDRESS_FILTERS = {
+    "parquet.bloom.filter.enabled#SrcAddr": "true",
+    "parquet.bloom.filter.enabled#DstAddr": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
 PART_SCHEMA = StructType([*ARCHIVE_SCHEMA.fields, *[StructField(c, StringType()) for c in ("source_file", "origin", "load")]])
 STORED_COLUMNS = [*ARCHIVE_COLUMNS, "source_file", "origin", "load"]
 _VERSION = r"~\w{12}$"
@@ -95,6 +102,7 @@ def store(rows: DataFrame, root: str, version: str) -> None:
     (
         rows.select(*ARCHIVE_COLUMNS, *columns, F.lit(version).alias("load"))
         .write.mode("append")
+        .options(**ADDRESS_FILTERS)
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy("flow_date", "load")
         .parquet(root)

@@ -13,6 +13,7 @@ from flowsift.plans import ingest, learning, search, watchlist
 from flowsift.plans.archive import decrypt_payloads, encrypt_payloads
 from flowsift.plans.migrate import migrate_legacy_archive
 from flowsift.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, FLOW_FIELDS, HEADER_LINE, LEGACY_DAY_KEY
+from flowsift.session import ensure_checkpoint_dir
 from flowsift.sinks import writers
 from flowsift.sources import stored
 from flowsift.streaming import capture_stream
@@ -121,6 +122,47 @@ def test_search_finds_added_address_and_exports_clear_payloads(spark):
     assert rows_of_spark(stored.scan_export(spark, out, header=True)) == rows_of_spark(hits)
 
 
+def test_searches_leave_clear_payloads_in_their_exports_alone(spark):
+    request = {"analyst": "a", "search_watchlist": False, "add_to_watchlist": False, "decrypt": True, "copy_back": False}
+    tables_dir = make_tables(spark, [request | {"request_id": 1, "submitted_at": dt.datetime(2026, 2, 21), "ip_args": "198.18.0.1"}])
+    root, *exports = (tempfile.mkdtemp(prefix="kept-") + "/x" for _ in range(4))
+    runs = os.path.join(ensure_checkpoint_dir(spark), "flowsift-runs")
+    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    ingest.ingest_hourly_flows(spark, tables_dir, key=KEY, archive_root=root)
+    found = [
+        search.run_search_request(spark, tables_dir, out_dir=exports[0], archive_root=root, key=KEY),
+        search.search_ingested_captures(spark, tables_dir, KEY, root, out_dir=exports[1]),
+        search.search_payload_text(stored.scan_archive(spark, root), KEY, ["=OK"], exports[2]),
+    ]
+    for hits, export in zip(found, exports):
+        assert [r["srcUdata"] for r in hits.collect()] == ["s[2]=OK"] * 3
+        assert spark.read.option("recursiveFileLookup", "true").text(export).where("value like '%s[2]=OK%'").count() == 3
+    kept = [f"{runs}/{name}" for name in set(os.listdir(runs)) - before if name.rsplit("-", 1)[0].endswith("hits")]
+    assert len(kept) == 3
+    for folder in kept:
+        payloads = [r["srcUdata"] for r in spark.read.parquet(folder).collect()]
+        assert len(payloads) == 3 and not any("OK" in p for p in payloads)
+
+
+def test_a_search_for_a_rare_address_skips_most_rows(spark):
+    root = tempfile.mkdtemp(prefix="archive-")
+    # 16 files of one day, whose addresses (made up, each on its own) lie in no order.
+    number = F.pmod(F.xxhash64("id"), F.lit(1 << 40)).cast("string")
+    values = {"SrcAddr": F.concat(F.lit("src"), number), "DstAddr": F.concat(F.lit("dst"), number), "flow_date": F.lit(dt.date(2026, 2, 1))}
+    rows = spark.range(0, 320_000, 1, 16).select(*[values.get(f.name, F.lit("")).cast(f.dataType).alias(f.name) for f in ARCHIVE_SCHEMA.fields])
+    writers.write_archive(rows, root, "first")
+
+    def search_for(address):
+        hits = search.search_archive(stored.scan_archive(spark, root), ips=[address])
+        n = len(hits.collect())
+        return n, hits._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    for column in ("SrcAddr", "DstAddr"):
+        n, n_read = search_for(rows.where("id = 123456").first()[column])
+        assert n == 1 and 1 <= n_read <= 80_000
+    assert search_for("nobody")[0] == 0
+
+
 def test_an_hour_without_traffic_is_an_anomaly(spark):
     tables_dir = make_tables(spark)
     # A steady archive: 100 SMB flows leave the home network in every hour of two days.
