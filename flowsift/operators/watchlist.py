@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsift.functions.states import is_established
+from flowsift.functions.times import parse_start_time
 from flowsift.functions.tokens import is_ipv4, split_tokens, strip_ws
 
 US_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
@@ -94,6 +96,35 @@ def append_entries(entries: DataFrame, requests: DataFrame) -> DataFrame:
     return existing.unionByName(new)
 
 
+def connected_peers(flows: DataFrame) -> DataFrame:
+    """(ip, peer, first_contact) of every two addresses that share an established connection, seen from both ends."""
+    both = F.array(F.struct(F.col("SrcAddr").alias("ip"), F.col("DstAddr").alias("peer")), F.struct(F.col("DstAddr").alias("ip"), F.col("SrcAddr").alias("peer")))
+    connections = flows.where(is_established(F.col("State")) & (F.col("SrcAddr") != F.col("DstAddr")))
+    ends = connections.select(parse_start_time(F.col("StartTime")).alias("start"), F.explode(both).alias("ends"))
+    return ends.groupBy("ends.ip", "ends.peer").agg(F.min("start").alias("first_contact"))
+
+
+def watchlist_candidates(flows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Addresses outside ``listed`` (ip) that share an established connection with a listed one.
+
+    ``n_listed_peers`` and ``n_peers`` count the distinct addresses each is
+    connected with; ``first_contact`` is its earliest start with a listed one.
+    """
+    ips = listed.where("ip is not null").select("ip").distinct()
+    known = ips.select(F.col("ip").alias("peer"), F.lit(True).alias("is_listed"))
+    # Listed addresses leave after their pairs are merged, but before the second shuffle.
+    peers = connected_peers(flows).join(ips, "ip", "left_anti").join(known, "peer", "left")
+    return (
+        peers.groupBy("ip")
+        .agg(
+            F.count_if("is_listed").alias("n_listed_peers"),
+            F.count(F.lit(1)).alias("n_peers"),
+            F.min(F.when(F.col("is_listed"), F.col("first_contact"))).alias("first_contact"),
+        )
+        .where("n_listed_peers > 0")
+    )
+
+
 def normalize_indicators(df: DataFrame, column: str) -> DataFrame:
     """One row per distinct address token of ``column`` (comma/space separated, stripped)."""
     return (
