@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsift.operators import line_metrics, records
 from flowsift.operators.matching import match_address_table
+from flowsift.operators.requests import answer_requests
 from flowsift.operators.watchlist import parse_watchlist
 from flowsift.plans.search import search_archive
 from flowsift.schema import ARCHIVE_SCHEMA, FLOW_FIELDS, HEADER_LINE
@@ -70,3 +71,26 @@ def test_impossible_start_time_is_kept_but_not_counted(spark):
     assert line_metrics.hourly_flow_counts(df).agg(F.sum("n_flows")).first()[0] == 1
     archive = records.with_flow_date(records.parse_flows(df)).drop("source_file", "line_no")
     assert search_archive(archive).count() == 1
+
+
+def test_requests_find_each_flow_once(spark):
+    """Made-up requests: both ends named, no address, the watchlist before and after an address joined it, reversed days."""
+    at = lambda hour: dt.datetime(2018, 4, 11, hour)
+    rows = [
+        (1, at(1), "2018/04/09", None, "198.18.3.4 10.32.0.1", None, False, False),
+        (2, at(2), None, None, None, "445", False, False),
+        (3, at(3), None, None, None, None, True, False),
+        (4, at(4), None, None, "10.32.0.1", "80", False, True),
+        (5, at(5), None, "2018/04/10", None, None, True, False),
+        (6, at(6), "2018/04/12", "2018/04/10", None, None, False, False),
+    ]
+    requests = spark.createDataFrame(
+        rows,
+        "request_id long, submitted_at timestamp, from_date string, to_date string, ip_args string, port_args string, search_watchlist boolean, add_to_watchlist boolean",
+    )
+    flows = _archive(spark, [dt.date(2018, 4, 2), dt.date(2018, 4, 10), dt.date(2018, 4, 10)])
+    nobody = spark.createDataFrame([], "ip string")
+    found = sorted((r["request_id"], r["flow_date"].day) for r in answer_requests(requests, flows, nobody).collect())
+    assert found == [(1, 10), (1, 10), (2, 2), (2, 10), (2, 10), (5, 2), (5, 10), (5, 10)]
+    assert answer_requests(requests.where("request_id = 6"), flows, nobody).count() == 0
+    assert answer_requests(requests, flows.limit(0), nobody).count() == 0
