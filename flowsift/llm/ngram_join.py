@@ -29,12 +29,16 @@ from pyspark.sql import functions as F
 from flowsift.llm.counters import corpus_counts
 from flowsift.llm.text_arrays import find_words, mix, portions, row_bounds, sorted_groups, span_hashes, utf8
 from flowsift.operators.graph import connected_components
-from flowsift.session import run_folder
+from flowsift.session import run_folder, stored_once
 
 COUNTERS = 1 << 20
 # Groups that share one n-gram are compared pair by pair up to this number.
 SHORT_RUN = 32
+# A block of a family holds about so many documents at most, and so many n-grams.
 BLOCK = 512
+BLOCK_NGRAMS = 1 << 20
+# Families are dealt to so many tasks each while they are cut into blocks.
+_SPREAD = 64
 _COLUMNS = 2048
 _PLACES = mix(np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -238,18 +242,21 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     sets = stored(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.min("group").alias("group")),
+        .agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("copies"), F.min("group").alias("group"), F.min("n_shingles").alias("n")),
         "sets",
     )
     links = stored(prefix_links(signed.where("doc_id is not null"), percent), "prefix-links")
     groups = links.select(F.col("a").alias("v")).union(links.select(F.col("b").alias("v"))).distinct()
     both = links.union(links.select("b", "a"))
     family = connected_components(groups, both).select(F.col("ip").alias("group"), F.col("component").alias("found"))
-    members = sets.join(family, "group", "left").select("rep", "copies", F.coalesce("found", "group").alias("family"))
-    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    share = F.pmod(F.xxhash64("rep"), F.lit(_SPREAD)).alias("share")
+    members = sets.join(family, "group", "left").select("rep", "copies", "n", F.coalesce("found", "group").alias("family"), share)
+    shares = members.groupBy("family", "share").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("n"))
+    families = shares.groupBy("family").agg(F.sum("size").alias("size"), F.sum("n").alias("ngrams"), F.collect_list("share").alias("shares"))
+    sizes = families.where("size > 1").select("family", "size", "ngrams", F.explode("shares").alias("share"))
+    blocks = F.greatest(F.ceil(F.col("size") / BLOCK), F.least("size", F.ceil(F.col("ngrams") / BLOCK_NGRAMS))).cast("int")
     placed = (
-        members.join(sizes, "family")
+        members.join(sizes, ["family", "share"])
         .withColumn("block", F.pmod(F.xxhash64("rep"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select("rep", "copies", "family", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
@@ -273,6 +280,18 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
 
 
 def one_per_component(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents that stay when each group of near copies keeps the one of smallest doc_id; all columns are kept."""
-    linked = similar_documents(documents, words, percent).where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return documents.join(linked, documents["doc_id"] == linked["_copy"], "left_anti")
+    """The documents that stay when each group of near copies keeps one, that of smallest doc_id; all columns are kept.
+
+    Every row counts as a document of its own: of rows that share a doc_id, equal
+    and similar texts leave one and others stay.  A row without a doc_id stays only
+    if its group has none with one.  Texts without words all stay.
+    """
+    row = F.struct(*(documents[c] for c in documents.columns)).alias("row")
+    numbered = stored_once(documents.select(row, F.monotonically_increasing_id().alias("number")), "numbered-documents")
+    texts = numbered.select(F.col("number").alias("doc_id"), F.col("row.text").alias("text"))
+    linked = similar_documents(texts, words, percent).where("n_links > 0").select(F.col("doc_id").alias("number"), "component_id")
+    linked = stored_once(linked, "linked-documents")
+    order = F.struct(F.col("row.doc_id").isNull(), F.col("row.doc_id").cast("long"), "number")
+    first = linked.join(numbered.select("number", order.alias("place")), "number").groupBy("component_id").agg(F.min("place").alias("place"))
+    copies = linked.join(first.select("place.number"), "number", "left_anti")
+    return numbered.join(copies, "number", "left_anti").select("row.*")

@@ -135,9 +135,10 @@ def test_linked_documents_equal_brute_force(documents, words, percent):
     assert rows(ngram_join.similar_documents(documents, words, percent)) == expected
 
 
-def test_large_family_in_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("limit, value", [("BLOCK", 7), ("BLOCK_NGRAMS", 200)])
+def test_large_family_in_blocks(spark, monkeypatch, limit, value):
     """Near copies in more than one block, chained so that the ends do not link directly."""
-    monkeypatch.setattr(ngram_join, "BLOCK", 7)
+    monkeypatch.setattr(ngram_join, limit, value)
     base = [f"w{k}" for k in range(40)]
     made = [(n, " ".join(base[: 40 - n // 2] + [f"x{n}-{k}" for k in range(n // 2)])) for n in range(30)]
     got = ngram_join.similar_documents(spark.createDataFrame(made, "doc_id long, text string"), 1, 80).toPandas().set_index("doc_id")
@@ -359,6 +360,15 @@ def test_near_copies_go_whatever_the_columns_are_called(spark):
     assert sorted(map(tuple, ngram_join.one_per_component(made).select("doc_id", "_copy").collect())) == [(1, 7), (3, 9)]
 
 
+def test_near_copies_are_judged_row_by_row(spark):
+    """Rows that share a doc_id or have none: of equal texts one stays, and other texts are not touched."""
+    text, other = "one text of more than five words that is stored twice", "another text that nothing else is like at all"
+    lone = "a third text that only rows without any number hold here"
+    made = [(4, text, 1), (4, text, 2), (4, other, 3), (5, other, 4), (None, text, 5), (None, lone, 6), (None, lone, 7), (6, "", 8), (6, None, 9)]
+    kept = ngram_join.one_per_component(spark.createDataFrame(made, "doc_id long, text string, n long").coalesce(1)).toPandas()
+    assert sorted(kept["n"]) in ([1, 3, 6, 8, 9], [2, 3, 6, 8, 9], [1, 3, 7, 8, 9], [2, 3, 7, 8, 9])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(none, tokenizer("word_bpe_49k.json")).count() == 0
