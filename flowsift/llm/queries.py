@@ -30,9 +30,21 @@ from flowsift.llm.labelled import fold
 from flowsift.session import ship_package, stored_once
 
 
+# Text goes to Python in batches of about so many bytes.  Spark's own limit counts rows,
+# and ten thousand long texts take more memory than an executor has to spare.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One of the deployment's tables; also sends this package to the executors, which run its code."""
+    """One of the deployment's tables.
+
+    Also readies the session for this package: executors get its code, and batches of
+    text are limited by size, unless the session has a limit of its own.
+    """
     ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
