@@ -399,3 +399,11 @@ def test_pipeline_keeps_clean_documents(spark):
         docs = kept
     packed = corpus_pipeline.run(spark, folder)
     assert {r[0] for r in packed.select("doc_id").distinct().collect()} == after
+
+
+def test_only_texts_that_a_join_needs_are_marked_for_it(spark):
+    rows = spark.range(-5000, 5000).withColumnRenamed("id", "doc_id").union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    marked = ngram_join.with_marks(rows, "doc_id", spark.range(-5000, 5000, 100)).where("marked").collect()
+    assert {r["doc_id"] for r in marked} >= set(range(-5000, 5000, 100))
+    assert len(marked) < 110
+    assert ngram_join.with_marks(rows, "doc_id", spark.range(0)).where("not marked").count() == 10001
