@@ -22,7 +22,7 @@ DAILY_FILE_PATTERN = r"^\d{4}\.\d{2}\.\d{2}\.binetflow$"
 
 def _source_file(path: Column) -> Column:
     """``sensor/name`` of a capture file's full path."""
-    return F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
+    return F.substring_index(path, "/", -2)
 
 
 def _read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
