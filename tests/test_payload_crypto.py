@@ -43,3 +43,9 @@ def test_huge_payload_survives_export_and_read(spark, tmp_path):
     back = scan_export(spark, out, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS).collect()
     assert len(back) == 1
     assert back[0]["srcUdata"] == big and back[0]["dstUdata"] == "" and back[0]["flow_date"] is None
+
+
+def test_sealing_scans_no_text_for_a_pattern(spark):
+    """A pattern search over every stored value costs more than the line breaks are worth."""
+    sealed = spark.range(1).select(encrypt_payload(F.col("id").cast("string"), F.lit(KEY)))
+    assert "regexp" not in sealed._jdf.queryExecution().optimizedPlan().toString()
