@@ -264,6 +264,21 @@ def test_pages_with_articles_among_others(spark):
     assert got == {1: "First story", 2: "Second", 3: "Third story"}
 
 
+def test_articles_that_pages_share_are_the_sites(spark):
+    """Every page is compared with a neighbour; an article counts if lines of the page's own lie in it."""
+    site = "<article><p>About this site and its authors</article>{}"
+    story = "<article><h1>News</h1><p>{}</article>"
+    made = [
+        (1, "http://a.example/a", site.format(story.format("First story of the day"))), (2, "http://a.example/b", site.format(story.format("Second story of the day"))),
+        (3, "http://a.example/c", site.format("<div>Third story, told outside of any article</div>")),
+        # The same story twice, beside adverts that nothing names.
+        (4, "http://b.example/a", story.format("A long story that is told twice") + "<p>Buy shoes"), (5, "http://b.example/b", story.format("A long story that is told twice") + "<p>Eat fruit"),
+    ]
+    got = {r.page_id: r.text for r in html_extract.extract_pages(spark.createDataFrame(made, "page_id long, url string, html string").coalesce(1)).collect()}
+    twice = "News\nA long story that is told twice"
+    assert got == {1: "News\nFirst story of the day", 2: "News\nSecond story of the day", 3: "Third story, told outside of any article", 4: twice, 5: twice}
+
+
 def _learned(spark, name, query, folds, fold):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = {r.doc_id: r[name] for r in spark.read.parquet(f"{folder}/{'documents' if name == 'lang' else 'labels'}.parquet").select("doc_id", name).collect()}
