@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import binascii
 import datetime as dt
+import random
 import re
 
 import pytest
@@ -63,6 +64,18 @@ def test_payload_vectors(spark):
         assert decode_by_hand(v) == want, v
 
 
+def test_payloads_are_decoded_without_a_pattern(spark):
+    """Only a sample with stray characters, which few have, is searched for a pattern."""
+    rng = random.Random(7)
+    # Made-up samples: bytes of any kind, some with characters that base64 does not have.
+    made = [base64.b64encode(rng.randbytes(rng.randrange(40))).decode() for _ in range(300)]
+    made = [f"s[9]={x[:k]}{stray}{x[k:]}" for x in made for k, stray in ((0, ""), (len(x) // 2, rng.choice("-_ \n\0é=A")))]
+    df = spark.createDataFrame([(x,) for x in made], "v string").select("v", decode_payload(F.col("v")).alias("d"))
+    assert all(r["d"] == decode_by_hand(r["v"]) for r in df.collect())
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "translate(" in plan and "regexp_replace(decode" not in plan
+
+
 def test_payloads_of_capture_lines_match_rule(spark, tables_dir):
     flows = records.parse_flows(capture_lines(spark, tables_dir))
     rows = flows.select(
