@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -83,6 +84,16 @@ def test_word_ids_of_all_letters():
     assert all(ids[bounds[i] : bounds[i + 1]].tolist() == [*w.ids, packing.SEPARATOR] for i, w in enumerate(want))
 
 
+def test_known_words_stay_few():
+    """A stream of ever new words (made up for the test) does not fill the worker's memory."""
+    with open(tokenizer("word_bpe_49k.json"), "rb") as f:
+        encoder = packing.WordEncoder(f.read(), packing.SEPARATOR)
+    words = map("".join, itertools.product("abcdefghijklmnopqrst", repeat=5))
+    for _ in range(7):
+        encoder.encode(pa.array([" ".join(itertools.islice(words, 80_000))]))
+        assert len(encoder.known) < 400_000
+
+
 def test_first_fit_decreasing_equals_a_plain_scan():
     sizes = np.random.default_rng(3).integers(1, 101, 300)
     bins, room = [], []
